@@ -2,9 +2,9 @@
 
 Every report shows the same measures: row count, error count, error rate
 (4 decimals), mean latency (2 decimals) and a 99th-percentile latency.
-Rates and means are computed in decimal arithmetic, so a rate of exactly
-0.29995 rounds up to 0.3 and reaches a 0.30 alert threshold, independent
-of binary floating-point noise.
+Rates and means are rounded in exact integer arithmetic, so a rate of
+exactly 0.29995 rounds up to 0.3 and reaches a 0.30 alert threshold,
+independent of binary floating point and of how many rows a group has.
 """
 
 from __future__ import annotations
@@ -33,21 +33,35 @@ def error_count(flag: Column | str = "is_error") -> Column:
     return F.sum(_col(flag)).cast("long")
 
 
+def _half_up_quotient(numerator: Column, denominator: Column) -> Column:
+    """round(numerator / denominator) half up, as an exact integer.
+
+    ``(2 a + b) div (2 b)`` never rounds an intermediate quotient.  Null
+    when the denominator is 0.
+    """
+    two = F.lit(2).cast("decimal(1,0)")
+    return F.when(denominator > 0,
+                  F.call_function("div", two * numerator + denominator, two * denominator))
+
+
 def mean_half_up(value: Column | str = "response_time_ms", scale: int = 2) -> Column:
-    """Exact mean of the non-null values, rounded half up; null if none."""
-    exact = F.avg(_col(value).try_cast(_LATENCY_DECIMAL))
-    return F.round(exact, scale).cast("double")
+    """Exact mean of the non-null values, rounded half up; null if none.
+
+    Values are summed as decimals with 6 places; the rounded mean is the
+    half-up integer quotient of the scaled sum by the count.
+    """
+    exact = _col(value).try_cast(_LATENCY_DECIMAL)
+    units = F.sum(exact) * F.lit(10 ** scale).cast("decimal(10,0)")
+    count = F.count(exact).cast("decimal(20,0)")
+    return _half_up_quotient(units, count).cast("double") / F.lit(float(10 ** scale))
 
 
 def rate_half_up(numerator: Column | str, denominator: Column | str,
                  scale: int = 4) -> Column:
-    """numerator / denominator in decimal arithmetic, rounded half up.
-
-    A zero denominator gives null instead of an error.
-    """
-    num = _col(numerator).cast("decimal(38,0)")
-    den = _col(denominator).cast("decimal(38,0)")
-    return F.round(F.try_divide(num, den), scale).cast("double")
+    """numerator / denominator rounded half up; null for a zero denominator."""
+    num = _col(numerator).cast("decimal(20,0)") * F.lit(10 ** scale).cast("decimal(10,0)")
+    den = _col(denominator).cast("decimal(20,0)")
+    return _half_up_quotient(num, den).cast("double") / F.lit(float(10 ** scale))
 
 
 def p99_approx(value: Column | str = "response_time_ms",

@@ -130,11 +130,22 @@ def _squared_distance_to(centers, cluster: Column) -> Column:
     return expr
 
 
+def _few_points(points: DataFrame, k: int) -> list | None:
+    """The distinct points when there are at most ``k`` of them, else None."""
+    head = points.select("z_latency", "z_status").limit(k + 1).collect()
+    return head if len(head) <= k else None
+
+
 def _fit_once(points: DataFrame, k: int, seed: int) -> Fit:
-    model = KMeans(k=k, seed=seed, maxIter=MAX_ITER, tol=TOLERANCE,
-                   featuresCol="features", weightCol="weight",
-                   predictionCol="_raw").fit(points)
-    raw_centers = tuple((float(c[0]), float(c[1])) for c in model.clusterCenters())
+    few = _few_points(points, k)
+    if few is not None:
+        # Every distinct point is its own center: the optimum, at zero cost.
+        raw_centers = tuple((float(r[0]), float(r[1])) for r in few)
+    else:
+        model = KMeans(k=k, seed=seed, maxIter=MAX_ITER, tol=TOLERANCE,
+                       featuresCol="features", weightCol="weight",
+                       predictionCol="_raw").fit(points)
+        raw_centers = tuple((float(c[0]), float(c[1])) for c in model.clusterCenters())
     labelled = points.withColumn("_raw", nearest_center(raw_centers))
     stats = (labelled.groupBy("_raw")
              .agg(F.sum("weight").alias("n"),
@@ -183,11 +194,6 @@ def assign_clusters(scaled: DataFrame, fit: Fit) -> DataFrame:
     return scaled.withColumn("cluster", nearest_center(fit.centers))
 
 
-def _declined(scaled: DataFrame, k: int) -> bool:
-    needed = ROWS_PER_CLUSTER * k
-    return scaled.limit(needed).count() < needed
-
-
 def kmeans_labels(features: DataFrame, k: int = 3, seeds: tuple[int, ...] = (FIRST_SEED,)
                   ) -> tuple[DataFrame, Fit | None]:
     """Standardize, fit and label; ``(empty, None)`` below ``5 k`` rows."""
