@@ -44,16 +44,26 @@ def _half_up_quotient(numerator: Column, denominator: Column) -> Column:
                   F.call_function("div", two * numerator + denominator, two * denominator))
 
 
+def latency_decimal(value: Column | str = "response_time_ms") -> Column:
+    """A latency as an exact decimal; null when absent or beyond 10^18."""
+    return _col(value).try_cast(_LATENCY_DECIMAL)
+
+
+def half_up_mean(total: Column, count: Column, scale: int = 2) -> Column:
+    """``total / count`` rounded half up for aggregated decimal totals."""
+    units = total * F.lit(10 ** scale).cast("decimal(10,0)")
+    return (_half_up_quotient(units, count.cast("decimal(20,0)")).cast("double")
+            / F.lit(float(10 ** scale)))
+
+
 def mean_half_up(value: Column | str = "response_time_ms", scale: int = 2) -> Column:
     """Exact mean of the non-null values, rounded half up; null if none.
 
     Values are summed as decimals with 6 places; the rounded mean is the
     half-up integer quotient of the scaled sum by the count.
     """
-    exact = _col(value).try_cast(_LATENCY_DECIMAL)
-    units = F.sum(exact) * F.lit(10 ** scale).cast("decimal(10,0)")
-    count = F.count(exact).cast("decimal(20,0)")
-    return _half_up_quotient(units, count).cast("double") / F.lit(float(10 ** scale))
+    exact = latency_decimal(value)
+    return half_up_mean(F.sum(exact), F.count(exact), scale)
 
 
 def rate_half_up(numerator: Column | str, denominator: Column | str,

@@ -15,23 +15,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.measures import (
-    DEFAULT_ACCURACY, error_count, mean_half_up, p99_approx, rate_half_up,
-    round_half_up_double, row_count,
+    DEFAULT_ACCURACY, error_count, half_up_mean, latency_decimal, mean_half_up, p99_approx,
+    rate_half_up, round_half_up_double, row_count,
 )
 from loglens.functions.time import hour_label
 from loglens.operators.enrich import service_filter
-from loglens.operators.keys import join_on_keys
-from loglens.operators.quantiles import exact_percentile
+from loglens.operators.quantiles import percentile_with_totals
+from loglens.session import work_root
 
 SUMMARY_COLUMNS = ("service_name", "total_events", "errors", "avg_resp_ms",
                    "p99_resp_ms", "error_rate")
 
 
-def _with_exact_p99(measures: DataFrame, events: DataFrame, keys: list[str],
-                    how: str = "left") -> DataFrame:
-    p99 = exact_percentile(events, keys, "response_time_ms", 0.99, "_p99")
-    joined = join_on_keys(measures, p99, keys, how)
-    return joined.withColumn("p99_resp_ms", round_half_up_double("_p99", 2)).drop("_p99")
+def exact_measures(events: DataFrame, keys: list[str], count_name: str = "events") -> DataFrame:
+    """Count, errors, error rate, mean and exact p99 per group, in one scan.
+
+    Rows are first reduced to a histogram of ``(keys, latency)`` with row
+    and error counts, checkpointed to the shared folder.  The exact
+    percentile ranks that histogram and the totals and mean are summed in
+    the same slices, so the raw input is read and shuffled once.
+    """
+    lat = latency_decimal("response_time_ms")
+    hist = (events.groupBy(*keys, "response_time_ms")
+            .agg(row_count().alias("_n"), error_count().alias("_err"))
+            .withColumn("_lat_sum", lat * F.col("_n"))
+            .withColumn("_lat_n", F.when(lat.isNotNull(), F.col("_n"))))
+    # The ranking below reads the histogram in several branches; a reliable
+    # checkpoint in the shared folder makes the input scan happen once.
+    work_root(events.sparkSession)
+    hist = hist.checkpoint(eager=True)
+    stats = percentile_with_totals(hist, keys, "response_time_ms", 0.99, "_p99", "_n",
+                                   totals=("_n", "_err", "_lat_sum", "_lat_n"))
+    return stats.select(
+        *keys,
+        F.col("_n").alias(count_name),
+        F.col("_err").alias("errors"),
+        half_up_mean(F.col("_lat_sum"), F.col("_lat_n")).alias("avg_resp_ms"),
+        round_half_up_double("_p99", 2).alias("p99_resp_ms"),
+        rate_half_up("_err", "_n").alias("error_rate"))
 
 
 def service_summary(events: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
@@ -48,12 +69,7 @@ def service_summary(events: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> Data
 
 def service_summary_exact(events: DataFrame) -> DataFrame:
     """Per-service totals with the exact interpolated p99."""
-    measures = (events.groupBy("service_name")
-                .agg(row_count().alias("total_events"),
-                     error_count().alias("errors"),
-                     mean_half_up().alias("avg_resp_ms"))
-                .withColumn("error_rate", rate_half_up("errors", "total_events")))
-    return (_with_exact_p99(measures, events, ["service_name"])
+    return (exact_measures(events, ["service_name"], "total_events")
             .select(*SUMMARY_COLUMNS)
             .orderBy(F.desc("error_rate"), F.asc_nulls_first("service_name")))
 
@@ -92,13 +108,7 @@ def hourly_trend(events: DataFrame) -> DataFrame:
 
 def daily_service_summary(events: DataFrame) -> DataFrame:
     """Per UTC day and service, matching the archive's partitions."""
-    keys = ["date", "service_name"]
-    measures = (events.groupBy(*keys)
-                .agg(row_count().alias("events"),
-                     error_count().alias("errors"),
-                     mean_half_up().alias("avg_resp_ms"))
-                .withColumn("error_rate", rate_half_up("errors", "events")))
-    return (_with_exact_p99(measures, events, keys)
+    return (exact_measures(events, ["date", "service_name"])
             .select("date", "service_name", "events", "errors", "error_rate",
                     "avg_resp_ms", "p99_resp_ms"))
 
@@ -111,13 +121,12 @@ def archive_partition_counts(events: DataFrame) -> DataFrame:
 
 def global_kpis(events: DataFrame) -> DataFrame:
     """Exactly one row of headline numbers, also for empty input."""
-    totals = (events.agg(row_count().alias("total_events"),
-                         F.coalesce(error_count(), F.lit(0).cast("long")).alias("errors"),
-                         mean_half_up().alias("avg_resp_ms"))
-              .withColumn("error_rate",
-                          F.coalesce(rate_half_up("errors", "total_events"), F.lit(0.0))))
-    return (_with_exact_p99(totals, events, [])
-            .select("total_events", "errors", "error_rate", "avg_resp_ms", "p99_resp_ms"))
+    zero = F.lit(0).cast("long")
+    return (exact_measures(events, [], "total_events")
+            .select(F.coalesce("total_events", zero).alias("total_events"),
+                    F.coalesce("errors", zero).alias("errors"),
+                    F.coalesce("error_rate", F.lit(0.0)).alias("error_rate"),
+                    "avg_resp_ms", "p99_resp_ms"))
 
 
 def minute_trend_filled(events: DataFrame) -> DataFrame:

@@ -12,12 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.measures import (
-    DEFAULT_ACCURACY, error_count, mean_half_up, p99_approx, rate_half_up,
-    round_half_up_double, row_count,
+    DEFAULT_ACCURACY, error_count, mean_half_up, p99_approx, rate_half_up, row_count,
 )
 from loglens.functions.time import minute_window
-from loglens.operators.keys import join_on_keys
-from loglens.operators.quantiles import exact_percentile
+from loglens.operators.summaries import exact_measures
 from loglens.schema import ALERT_FIELDS
 
 WINDOW_METRIC_COLUMNS = ("window_start", "window_end", "service_name", "events",
@@ -47,18 +45,10 @@ def window_metrics(events: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataF
 
 
 def window_metrics_exact(events: DataFrame) -> DataFrame:
-    """Window metrics with the exact interpolated p99."""
+    """Window metrics with the exact interpolated p99 (one scan)."""
     timed = (events.where(F.col("event_time").isNotNull())
              .withColumn("window_start", F.date_trunc("minute", "event_time")))
-    keys = ["window_start", "service_name"]
-    measures = (timed.groupBy(*keys)
-                .agg(row_count().alias("events"),
-                     error_count().alias("errors"),
-                     mean_half_up().alias("avg_resp_ms"))
-                .withColumn("error_rate", rate_half_up("errors", "events")))
-    p99 = exact_percentile(timed, keys, "response_time_ms", 0.99, "_p99")
-    return (join_on_keys(measures, p99, keys, "left")
-            .withColumn("p99_resp_ms", round_half_up_double("_p99", 2))
+    return (exact_measures(timed, ["window_start", "service_name"])
             .withColumn("window_end", F.col("window_start") + F.expr("interval 1 minute"))
             .select(*WINDOW_METRIC_COLUMNS))
 
