@@ -31,6 +31,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from loglens.schema import FEATURE_CONTEXT
 
@@ -130,17 +131,11 @@ def _squared_distance_to(centers, cluster: Column) -> Column:
     return expr
 
 
-def _few_points(points: DataFrame, k: int) -> list | None:
-    """The distinct points when there are at most ``k`` of them, else None."""
-    head = points.select("z_latency", "z_status").limit(k + 1).collect()
-    return head if len(head) <= k else None
-
-
-def _fit_once(points: DataFrame, k: int, seed: int) -> Fit:
-    few = _few_points(points, k)
-    if few is not None:
+def _fit_once(points: DataFrame, k: int, seed: int,
+              few: tuple[tuple[float, float], ...] | None) -> Fit:
+    if few is not None and len(few) <= k:
         # Every distinct point is its own center: the optimum, at zero cost.
-        raw_centers = tuple((float(r[0]), float(r[1])) for r in few)
+        raw_centers = few
     else:
         model = KMeans(k=k, seed=seed, maxIter=MAX_ITER, tol=TOLERANCE,
                        featuresCol="features", weightCol="weight",
@@ -162,29 +157,34 @@ def _fit_once(points: DataFrame, k: int, seed: int) -> Fit:
                cost=cost)
 
 
-def fit_kmeans(scaled: DataFrame, k: int = 3, seeds: tuple[int, ...] = (FIRST_SEED,),
-               parallelism: int = 4) -> Fit:
-    """Fit once per seed on the weighted distinct points; keep the cheapest.
+def fit_best(scaled: DataFrame, ks: tuple[int, ...], seeds: tuple[int, ...],
+             parallelism: int = 8) -> dict[int, Fit]:
+    """Cheapest fit per ``k`` over all ``seeds``; ties go to the earlier seed.
 
-    Fits for different seeds run as concurrent Spark jobs over one cached
-    training set.  Ties in cost go to the earlier seed.
+    The weighted distinct points are cached once and every (k, seed) fit
+    runs as its own concurrent Spark job over them.
     """
-    points = _training_points(scaled).persist()
+    points = _training_points(scaled).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if len(seeds) == 1:
-            fits = [_fit_once(points, k, seeds[0])]
-        else:
-            with ThreadPoolExecutor(max_workers=min(parallelism, len(seeds))) as pool:
-                fits = list(pool.map(lambda s: _fit_once(points, k, s), seeds))
+        head = points.select("z_latency", "z_status").limit(max(ks) + 1).collect()
+        few = tuple((float(r[0]), float(r[1])) for r in head) if len(head) <= max(ks) else None
+        jobs = [(k, seed) for k in ks for seed in seeds]
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
+            fits = list(pool.map(lambda job: _fit_once(points, job[0], job[1], few), jobs))
     finally:
         points.unpersist()
-    best = fits[0]
-    for fit in fits[1:]:
-        if fit.cost < best.cost:
-            best = fit
+    best: dict[int, Fit] = {}
+    for fit in fits:
+        if fit.k not in best or fit.cost < best[fit.k].cost:
+            best[fit.k] = fit
     return best
 
 
+def fit_kmeans(scaled: DataFrame, k: int = 3, seeds: tuple[int, ...] = (FIRST_SEED,)) -> Fit:
+    """Fit once per seed on the weighted distinct points; keep the cheapest."""
+    return fit_best(scaled, (k,), seeds)[k]
+
+
 def best_of_n_seeds(n: int = N_FITS) -> tuple[int, ...]:
     return tuple(range(FIRST_SEED, FIRST_SEED + n))
 
@@ -261,13 +261,9 @@ def kmeans_k_sweep(features: DataFrame, ks: tuple[int, ...] = (2, 3, 4, 5, 6),
     """Best-of-n cost and smallest occupied cluster size for each ``k``."""
     scaling = feature_scaling(features)
     scaled = with_standard_scores(features, scaling)
-    rows = []
-    for k in ks:
-        if scaling.rows < ROWS_PER_CLUSTER * k:
-            continue
-        fit = fit_kmeans(scaled, k, best_of_n_seeds(n))
-        occupied = [s for s in fit.sizes if s > 0]
-        rows.append((k, fit.cost, min(occupied)))
+    eligible = tuple(k for k in ks if scaling.rows >= ROWS_PER_CLUSTER * k)
+    fits = fit_best(scaled, eligible, best_of_n_seeds(n)) if eligible else {}
+    rows = [(k, fits[k].cost, min(s for s in fits[k].sizes if s > 0)) for k in eligible]
     schema = T.StructType([T.StructField("k", T.IntegerType()),
                            T.StructField("cost", T.DoubleType()),
                            T.StructField("smallest", T.LongType())])

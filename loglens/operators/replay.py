@@ -127,3 +127,21 @@ def stream_alerts(replayed: DataFrame, error_threshold: float = ERROR_THRESHOLD,
     """Alerts the stream appends: closed windows at or over the threshold."""
     closed = closed_window_metrics(replayed, delay, accuracy)
     return alert_records(error_spike_filter(closed, error_threshold))
+
+
+def lateness_profile(events: DataFrame, delay_seconds: int = 60) -> DataFrame:
+    """How late rows land, per service: the evidence for a watermark delay.
+
+    Lateness is ``landed_at - event_time`` in seconds for rows with an
+    event time.  ``late_rows`` counts rows later than the watermark delay
+    (the monitor may drop them from window metrics), ``late_over_hour``
+    rows more than an hour late; the p99 comes from the mergeable sketch.
+    """
+    lateness = ((F.unix_micros("landed_at") - F.unix_micros("event_time")) / F.lit(1e6))
+    timed = events.where(F.col("event_time").isNotNull()).withColumn("_late", lateness)
+    return (timed.groupBy("service_name")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.sum((F.col("_late") > delay_seconds).cast("long")).alias("late_rows"),
+                 F.sum((F.col("_late") > 3600).cast("long")).alias("late_over_hour"),
+                 F.percentile_approx("_late", 0.99, 10000).alias("p99_lateness_s"),
+                 F.max("_late").alias("max_lateness_s")))

@@ -87,3 +87,19 @@ def alert_feed(alerts: DataFrame) -> DataFrame:
     order = [F.desc_nulls_last("detected_at")]
     order += [F.asc_nulls_first(c) for c in ALERT_FIELDS if c != "detected_at"]
     return alerts.select(*ALERT_FIELDS).orderBy(*order)
+
+
+def alert_history_unique(alerts: DataFrame) -> DataFrame:
+    """One row per alerted window and service, with its write history.
+
+    A monitor restarted on a lost checkpoint writes some alerts again;
+    ``writes`` counts the copies and the detection times show when.
+    """
+    keys = ["alert_type", "window_start", "window_end", "service_name"]
+    return (alerts.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("writes"),
+                 F.min("detected_at").alias("first_detected_at"),
+                 F.max("detected_at").alias("last_detected_at"),
+                 F.max("events").alias("events"),
+                 F.max("errors").alias("errors"),
+                 F.max("error_rate").alias("error_rate")))

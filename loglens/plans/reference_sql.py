@@ -295,3 +295,21 @@ SELECT f.file_name, f.landed_at, f.lines, coalesce(p.records, 0) AS records,
        coalesce(p.malformed, 0) AS malformed, coalesce(p.bad_time, 0) AS bad_time
 FROM files f LEFT JOIN per_file p USING (file_name)
 """
+
+LATENESS_PROFILE_SQL = f"""
+WITH {_EVENTS},
+timed AS (
+  SELECT service_name, (epoch_us(landed_at) - epoch_us(event_time)) / 1e6 AS late
+  FROM events WHERE event_time IS NOT NULL)
+SELECT service_name, count(*) AS rows, sum((late > 60)::INT)::BIGINT AS late_rows,
+       sum((late > 3600)::INT)::BIGINT AS late_over_hour,
+       quantile_disc(late, 0.99) AS p99_lateness_s, max(late) AS max_lateness_s
+FROM timed GROUP BY service_name
+"""
+
+ALERT_HISTORY_UNIQUE_SQL = """
+SELECT alert_type, window_start, window_end, service_name, count(*) AS writes,
+       min(detected_at) AS first_detected_at, max(detected_at) AS last_detected_at,
+       max(events) AS events, max(errors) AS errors, max(error_rate) AS error_rate
+FROM alert_log GROUP BY alert_type, window_start, window_end, service_name
+"""

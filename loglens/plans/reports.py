@@ -96,3 +96,7 @@ def error_spike_alerts_batch(spark: SparkSession, tables_dir: str,
 
 def alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.alert_feed(alert_log(spark, tables_dir))
+
+
+def alert_history_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.alert_history_unique(alert_log(spark, tables_dir))

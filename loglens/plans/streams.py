@@ -42,3 +42,8 @@ def stream_alert_job(spark: SparkSession, tables_dir: str,
                      error_threshold: float = ERROR_THRESHOLD) -> DataFrame:
     """Alerts the append-mode alert stream writes."""
     return R.stream_alerts(_replayed(spark, tables_dir), error_threshold)
+
+
+def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service: how late rows land compared with the watermark delay."""
+    return R.lateness_profile(enriched_records(spark, tables_dir))

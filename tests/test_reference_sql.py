@@ -27,6 +27,8 @@ CASES = [
     (reports.window_metrics_exact, sql.WINDOW_METRICS_EXACT_SQL),
     (reports.error_spike_alerts_batch, sql.ERROR_SPIKE_ALERTS_BATCH_SQL),
     (reports.alert_feed, sql.ALERT_FEED_SQL),
+    (reports.alert_history_unique, sql.ALERT_HISTORY_UNIQUE_SQL),
+    (streams.lateness_profile, sql.LATENESS_PROFILE_SQL),
     (decoding.json_line_decode, sql.JSON_LINE_DECODE_SQL),
     (decoding.decode_quality_by_file, sql.DECODE_QUALITY_BY_FILE_SQL),
     (streams.stream_window_metrics, sql.STREAM_WINDOW_METRICS_SQL),
