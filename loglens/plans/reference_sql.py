@@ -313,3 +313,23 @@ SELECT alert_type, window_start, window_end, service_name, count(*) AS writes,
        max(events) AS events, max(errors) AS errors, max(error_rate) AS error_rate
 FROM alert_log GROUP BY alert_type, window_start, window_end, service_name
 """
+
+PARSE_EVENT_TIME_SQL = f"""
+WITH {_EVENTS}
+SELECT timestamp, event_time FROM events
+"""
+
+EVENT_DATE_SQL = f"""
+WITH {_EVENTS}
+SELECT timestamp, event_time, date FROM events
+"""
+
+ERROR_FLAG_SQL = f"""
+WITH {_EVENTS}
+SELECT log_level, is_error FROM events
+"""
+
+ERROR_SPIKE_FILTER_SQL = f"""
+WITH {_EVENTS}, m AS ({_WINDOW_MEASURES.format(p99=_P99_DISC, source="events")})
+SELECT * FROM m WHERE error_rate >= 0.30
+"""

@@ -100,3 +100,25 @@ def alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_history_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.alert_history_unique(alert_log(spark, tables_dir))
+
+
+def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's timestamp text and the instant it names (or null)."""
+    return enriched_records(spark, tables_dir).select("timestamp", "event_time")
+
+
+def event_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's event time and its UTC day, the archive's partition."""
+    return enriched_records(spark, tables_dir).select("timestamp", "event_time", "date")
+
+
+def error_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's level and whether it counts as an error."""
+    return enriched_records(spark, tables_dir).select("log_level", "is_error")
+
+
+def error_spike_filter(spark: SparkSession, tables_dir: str,
+                       error_threshold: float = W.ERROR_THRESHOLD) -> DataFrame:
+    """One-minute service windows at or over the error-rate threshold."""
+    return W.error_spike_filter(W.window_metrics(enriched_records(spark, tables_dir)),
+                                error_threshold)

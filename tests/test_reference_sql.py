@@ -8,6 +8,10 @@ from tests.sqlcheck import compare
 
 CASES = [
     (reports.enrich_events, sql.ENRICH_EVENTS_SQL),
+    (reports.parse_event_time, sql.PARSE_EVENT_TIME_SQL),
+    (reports.event_date, sql.EVENT_DATE_SQL),
+    (reports.error_flag, sql.ERROR_FLAG_SQL),
+    (reports.error_spike_filter, sql.ERROR_SPIKE_FILTER_SQL),
     (reports.service_summary, sql.SERVICE_SUMMARY_SQL),
     (reports.service_summary_exact, sql.SERVICE_SUMMARY_EXACT_SQL),
     (reports.host_error_counts, sql.HOST_ERROR_COUNTS_SQL),
