@@ -30,6 +30,7 @@ from loglens.operators.sequence import global_row_index, running_max
 from loglens.operators.windows import (
     ERROR_THRESHOLD, alert_records, error_spike_filter, window_metrics,
 )
+from loglens.session import work_root
 
 #: Files the monitor takes per micro-batch.
 FILES_PER_TRIGGER = 20
@@ -45,22 +46,29 @@ def file_schedule(events: DataFrame, files_per_trigger: int = FILES_PER_TRIGGER,
                   delay: str = WATERMARK_DELAY) -> DataFrame:
     """Per landed file: its micro-batch and the lateness bound it meets.
 
-    Columns: ``file_name``, ``batch`` (1-based) and ``late_bound``, the
+    Columns: ``file_name``, ``batch`` (1-based), ``late_bound``, the
     watermark ``W_(b-2)`` (null for the first two batches or before any
-    event time was seen).  A row of the file is dropped when its window
-    ends at or before ``late_bound``.
+    event time was seen), and ``final_mark``, the watermark after the last
+    file.  A row of the file is dropped when its window ends at or before
+    ``late_bound``; a window is final once it ends at or before
+    ``final_mark``.
     """
     files = (events.groupBy("file_name")
              .agg(F.min("landed_at").alias("_landed"),
                   F.max("event_time").alias("_file_max")))
+    # One row per file, read by several small branches below: checkpoint
+    # it in the shared folder so the rows are scanned once for it.
+    work_root(events.sparkSession)
+    files = files.checkpoint(eager=True)
     files = global_row_index(files, [F.col("_landed").asc(), F.col("file_name").asc()], "_seq")
     files = files.withColumn("batch", (F.col("_seq") / F.lit(files_per_trigger)).cast("long") + 1)
     batches = files.groupBy("batch").agg(F.max("_file_max").alias("_batch_max"))
     seen = running_max(batches, "batch", "_batch_max", "_seen_max")
     bounds = seen.select((F.col("batch") + 2).alias("batch"),
                          (F.col("_seen_max") - _delay(delay)).alias("late_bound"))
-    return (files.join(bounds, "batch", "left")
-            .select("file_name", "batch", "late_bound"))
+    final = files.agg((F.max("_file_max") - _delay(delay)).alias("final_mark"))
+    return join_on_keys(files.join(bounds, "batch", "left"), final, []).select(
+        "file_name", "batch", "late_bound", "final_mark")
 
 
 def replay(events: DataFrame, files_per_trigger: int = FILES_PER_TRIGGER,
@@ -80,11 +88,6 @@ def replay(events: DataFrame, files_per_trigger: int = FILES_PER_TRIGGER,
                 F.lit(False))))
 
 
-def final_watermark(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """One row: the watermark after every file was read."""
-    return events.agg((F.max("event_time") - _delay(delay)).alias("_watermark"))
-
-
 def late_rows(replayed: DataFrame) -> DataFrame:
     """Rows the stream dropped as too late, with their window start."""
     return (replayed.where("dropped")
@@ -105,14 +108,16 @@ def kept_rows(replayed: DataFrame) -> DataFrame:
     return replayed.where(F.col("event_time").isNotNull() & ~F.col("dropped"))
 
 
-def closed_window_metrics(replayed: DataFrame, delay: str = WATERMARK_DELAY,
-                          accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Windows the append-mode stream emits: final, each once."""
-    metrics = window_metrics(kept_rows(replayed), accuracy)
-    mark = final_watermark(replayed, delay)
-    return (join_on_keys(metrics, mark, [])
-            .where(F.col("window_end") <= F.col("_watermark"))
-            .drop("_watermark"))
+def closed_window_metrics(replayed: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Windows the append-mode stream emits: final, each once.
+
+    A window is final when it ends at or before the last watermark; all
+    rows of a window share its end, so the rows are filtered before the
+    aggregate.
+    """
+    window_end = F.col("window_start") + F.expr("interval 1 minute")
+    closed = kept_rows(replayed).where(window_end <= F.col("final_mark"))
+    return window_metrics(closed, accuracy)
 
 
 def live_window_metrics(replayed: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
@@ -123,9 +128,9 @@ def live_window_metrics(replayed: DataFrame, accuracy: int = DEFAULT_ACCURACY) -
 
 
 def stream_alerts(replayed: DataFrame, error_threshold: float = ERROR_THRESHOLD,
-                  delay: str = WATERMARK_DELAY, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                  accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Alerts the stream appends: closed windows at or over the threshold."""
-    closed = closed_window_metrics(replayed, delay, accuracy)
+    closed = closed_window_metrics(replayed, accuracy)
     return alert_records(error_spike_filter(closed, error_threshold))
 
 

@@ -141,6 +141,10 @@ def minute_trend_filled(events: DataFrame) -> DataFrame:
                   .agg(row_count().alias("events"),
                        error_count().alias("errors"),
                        mean_half_up().alias("avg_resp_ms")))
+    # One row per minute, read for the bounds and for the join: checkpoint
+    # it so the events are scanned once.
+    work_root(events.sparkSession)
+    per_minute = per_minute.checkpoint(eager=True)
     bounds = per_minute.agg(F.min("event_time").alias("_first"),
                             F.max("event_time").alias("_last"))
     days = (bounds.where(F.col("_first").isNotNull())
