@@ -6,7 +6,7 @@ Run with ``spark-submit`` (or ``python -m loglens``)::
     python -m loglens reports  --parquet-dir A --report-out R --k 3
     python -m loglens dashboard --parquet-dir A --alerts-dir B --out D [--services s1,s2] [--k 3]
     python -m loglens export   --table T.parquet --landing-dir L
-    python -m loglens compact  --parquet-dir A
+    python -m loglens compact  --parquet-dir A [--out-dir A2]
 
 Paths may use any scheme Spark can open.
 """
@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from loglens.operators.windows import ERROR_THRESHOLD
 from loglens.schema import ALERT_SCHEMA, ARCHIVE_SCHEMA
 from loglens.session import build_session
@@ -55,11 +57,14 @@ def _parser() -> argparse.ArgumentParser:
     comp = sub.add_parser("compact", help="rewrite archive partitions into fewer files")
     comp.add_argument("--parquet-dir", required=True)
     comp.add_argument("--rows-per-file", type=int, default=1_000_000)
+    comp.add_argument("--out-dir", default=None,
+                      help="write the compacted archive here (required for a streamed archive)")
     return parser
 
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    existing = SparkSession.getActiveSession()
     spark = build_session(f"loglens-{args.command}")
     try:
         if args.command == "monitor":
@@ -97,7 +102,8 @@ def main(argv: list[str] | None = None) -> int:
             write_landing(spark.read.parquet(args.table), args.landing_dir, args.records_per_file)
         elif args.command == "compact":
             from loglens.sources.archive import compact_archive
-            compact_archive(spark, args.parquet_dir, args.rows_per_file)
+            print(compact_archive(spark, args.parquet_dir, args.rows_per_file, args.out_dir))
     finally:
-        spark.stop()
+        if existing is None:
+            spark.stop()
     return 0
