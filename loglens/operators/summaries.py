@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.measures import (
@@ -106,6 +106,30 @@ def hourly_trend(events: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_first("hour")))
 
 
+def hourly_service_trend(events: DataFrame) -> DataFrame:
+    """Events, errors and mean latency per UTC hour and service."""
+    return (events.groupBy(F.date_trunc("hour", "event_time").alias("_hour"), "service_name")
+            .agg(row_count().alias("events"),
+                 error_count().alias("errors"),
+                 mean_half_up().alias("avg_resp_ms"))
+            .select(hour_label("_hour").alias("hour"), "service_name", "events", "errors",
+                    "avg_resp_ms"))
+
+
+def host_share_by_service(events: DataFrame) -> DataFrame:
+    """Each host's share of its service's events and errors.
+
+    Host totals are aggregated map-side; service totals are a window over
+    the small per-host table, so no raw row is shuffled by service.
+    """
+    per_host = host_error_counts(events)
+    service = Window.partitionBy("service_name")
+    return per_host.select(
+        "service_name", "host", "events", "errors",
+        rate_half_up(F.col("events"), F.sum("events").over(service)).alias("event_share"),
+        rate_half_up(F.col("errors"), F.sum("errors").over(service)).alias("error_share"))
+
+
 def daily_service_summary(events: DataFrame) -> DataFrame:
     """Per UTC day and service, matching the archive's partitions."""
     return (exact_measures(events, ["date", "service_name"])
@@ -193,5 +217,5 @@ __all__ = [
     "service_summary", "service_summary_exact", "host_error_counts", "noisy_hosts",
     "hourly_trend", "daily_service_summary", "archive_partition_counts", "global_kpis",
     "minute_trend_filled", "distinct_services", "event_count", "dashboard_service_table",
-    "dashboard_noisy_hosts",
+    "dashboard_noisy_hosts", "hourly_service_trend", "host_share_by_service",
 ]

@@ -8,6 +8,7 @@ output under the session's shared work folder.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,12 +51,22 @@ def run_batch_reports(events: DataFrame, report_out: str | None, k: int = 3) ->
         "q3_hourly_trend": (S.hourly_trend(events), True),
         "q4_anomalies": (anomaly_report(events, k), False),
     }
-    written = {}
-    for name, (df, single) in reports.items():
-        path = write_report(df, report_out, name, single_file=single)
-        if path:
-            written[name] = path
-    return written
+    return _write_all({name: (df, single) for name, (df, single) in reports.items()}, report_out)
+
+
+def _write_all(reports: dict[str, tuple[DataFrame, bool]], out: str | None) -> dict[str, str]:
+    """Write independent reports as concurrent Spark jobs.
+
+    Each report is its own job; running them together keeps the cluster
+    busy while a small report's final stages run on few tasks.
+    """
+    def write(item):
+        name, (df, single) = item
+        return name, write_report(df, out, name, single_file=single)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(reports))) as pool:
+        results = list(pool.map(write, reports.items()))
+    return {name: path for name, path in results if path}
 
 
 def batch_report_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
@@ -129,11 +140,8 @@ def dashboard_panels(events: DataFrame, alerts: DataFrame,
 
 def write_dashboard(panels: DashboardPanels, out_dir: str) -> dict[str, str]:
     """Materialize every panel as a snapshot a UI can load."""
-    written = {}
-    for name, df in panels.items():
-        single = name not in ("anomalies", "alerts", "minute_trend")
-        written[name] = write_report(df, out_dir, name, single_file=single)
-    return written
+    unbounded = ("anomalies", "alerts", "minute_trend")
+    return _write_all({name: (df, name not in unbounded) for name, df in panels.items()}, out_dir)
 
 
 def dashboard_refresh_job(spark: SparkSession, tables_dir: str,

@@ -333,3 +333,24 @@ ERROR_SPIKE_FILTER_SQL = f"""
 WITH {_EVENTS}, m AS ({_WINDOW_MEASURES.format(p99=_P99_DISC, source="events")})
 SELECT * FROM m WHERE error_rate >= 0.30
 """
+
+HOURLY_SERVICE_TREND_SQL = f"""
+WITH {_EVENTS}
+SELECT strftime(timezone('UTC', date_trunc('hour', event_time)), '%Y-%m-%d %H:00') AS hour,
+       service_name, count(*) AS events, sum(is_error)::BIGINT AS errors, {_MEAN} AS avg_resp_ms
+FROM events GROUP BY 1, service_name
+"""
+
+HOST_SHARE_BY_SERVICE_SQL = f"""
+WITH {_EVENTS},
+per_host AS (
+  SELECT service_name, host, count(*) AS events, sum(is_error)::BIGINT AS errors
+  FROM events GROUP BY service_name, host)
+SELECT service_name, host, events, errors,
+       ((20000 * events + sum(events) OVER w) // (2 * sum(events) OVER w))::DOUBLE / 10000
+         AS event_share,
+       CASE WHEN sum(errors) OVER w > 0 THEN
+         ((20000 * errors + sum(errors) OVER w) // (2 * sum(errors) OVER w))::DOUBLE / 10000
+       END AS error_share
+FROM per_host WINDOW w AS (PARTITION BY service_name)
+"""

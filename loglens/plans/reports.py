@@ -122,3 +122,11 @@ def error_spike_filter(spark: SparkSession, tables_dir: str,
     """One-minute service windows at or over the error-rate threshold."""
     return W.error_spike_filter(W.window_metrics(enriched_records(spark, tables_dir)),
                                 error_threshold)
+
+
+def hourly_service_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.hourly_service_trend(enriched_records(spark, tables_dir))
+
+
+def host_share_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.host_share_by_service(enriched_records(spark, tables_dir))

@@ -32,6 +32,8 @@ CASES = [
     (reports.error_spike_alerts_batch, sql.ERROR_SPIKE_ALERTS_BATCH_SQL),
     (reports.alert_feed, sql.ALERT_FEED_SQL),
     (reports.alert_history_unique, sql.ALERT_HISTORY_UNIQUE_SQL),
+    (reports.hourly_service_trend, sql.HOURLY_SERVICE_TREND_SQL),
+    (reports.host_share_by_service, sql.HOST_SHARE_BY_SERVICE_SQL),
     (streams.lateness_profile, sql.LATENESS_PROFILE_SQL),
     (decoding.json_line_decode, sql.JSON_LINE_DECODE_SQL),
     (decoding.decode_quality_by_file, sql.DECODE_QUALITY_BY_FILE_SQL),
