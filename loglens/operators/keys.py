@@ -14,12 +14,14 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
     Grouping keeps null as its own group (a null service is still a
     service row), so the join must match null to null.  The right side's
-    key columns are dropped from the result.
+    key columns are dropped from the result.  With no keys, ``right``
+    must be a whole-table aggregate (a single row).
     """
     if not keys:
+        # Without keys the right side is a whole-table aggregate: one row.
         marker = "_one_row_key"
         joined = left.withColumn(marker, F.lit(0)).join(
-            right.withColumn(marker, F.lit(0)), marker, how)
+            F.broadcast(right.withColumn(marker, F.lit(0))), marker, how)
         return joined.drop(marker)
     renamed = right
     for k in keys:

@@ -36,7 +36,8 @@ def global_row_index(df: DataFrame, order: Sequence[Column], out: str) -> DataFr
                    Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
                .select(_SLICE, "_offset"))
-    return (local.join(offsets, _SLICE)
+    # One row per slice: bounded by the shuffle width, safe to broadcast.
+    return (local.join(F.broadcast(offsets), _SLICE)
             .select(*columns, (F.col("_offset") + F.col("_in_slice")).cast("long").alias(out)))
 
 
@@ -56,5 +57,5 @@ def running_max(df: DataFrame, order_col: str, value_col: str, out: str) -> Data
               .withColumn("_max_before", F.max("_slice_max").over(
                   Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)))
               .select(_SLICE, "_max_before"))
-    return (local.join(before, _SLICE)
+    return (local.join(F.broadcast(before), _SLICE)
             .select(*columns, F.greatest("_max_before", "_max_in_slice").alias(out)))

@@ -21,9 +21,12 @@ def build_session(app_name: str = "loglens", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session configured for log analytics.
 
-    Adaptive execution stays on so that joins against small per-group
-    tables become broadcasts only after their real size is measured, and
-    skewed partitions (a hot service or host) are split at run time.
+    Broadcasts are decided at run time only: the planner's estimate from
+    file sizes is switched off, and adaptive execution broadcasts a join
+    side after measuring it (up to 64 MB), otherwise keeping a shuffle
+    join whose skewed partitions (a hot service, host or file) it splits.
+    Joins with a proven size bound (one row, one row per slice) carry an
+    explicit broadcast hint.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +36,8 @@ def build_session(app_name: str = "loglens", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
         "spark.sql.streaming.schemaInference": "false",
         "spark.ui.enabled": "false",
     }
