@@ -39,6 +39,8 @@ def build_session(app_name: str = "loglens", master: str | None = None,
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
         "spark.sql.streaming.schemaInference": "false",
+        # Checkpointed intermediates are removed once no plan refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
     }
     settings.update(conf or {})

@@ -117,3 +117,12 @@ def test_guard_declines_below_five_k_rows_from_records(spark):
     assert A.cluster_centroids(feats, fit).count() == 0
     assert A.anomaly_rows(labelled, fit).count() == 0
     assert feats.where(F.col("status_code_d") == 200.0).count() == 14
+
+
+def test_null_host_dropped_for_batch_clustering_but_kept_on_the_dashboard(spark):
+    rows = [("2024-01-01T00:00:00+00:00", "s", "INFO", 10.0, 200, None),
+            ("2024-01-01T00:00:00+00:00", "s", "INFO", 11.0, 200, "h")]
+    events = enrich(records(spark, rows))
+    assert complete_feature_rows(events).count() == 1
+    assert P.dashboard_features(events).count() == 2
+    assert P.dashboard_features(events, ["other"]).count() == 0
