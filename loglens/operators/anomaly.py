@@ -6,12 +6,11 @@ smallest cluster is reported as anomalous.
 
 Scale notes:
 
-* Standardization needs four global moments, aggregated map-side and
-  read back as four numbers.
-* Many rows share a (latency, status) pair, so the model is fitted on the
-  distinct pairs weighted by their row counts.  Lloyd's updates and the
-  cost are identical to fitting every row, while the cached training set
-  is bounded by the value domain instead of growing with traffic.
+* Many rows share a (latency, status) pair, so the rows are first reduced
+  to the distinct pairs weighted by their row counts.  The standardizing
+  moments and the model both come from that table: Lloyd's updates and
+  the cost are identical to fitting every row, while the cached training
+  set is bounded by the value domain instead of growing with traffic.
 * Each row's cluster is the nearest center, evaluated as a column
   expression over the ``k`` fitted centers, so labelling the full table is
   a narrow projection with no join and no shuffle.
@@ -23,6 +22,7 @@ partitionings.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -66,14 +66,38 @@ class Fit:
     cost: float
 
 
+def weighted_points(features: DataFrame) -> DataFrame:
+    """Distinct (latency, status) pairs with their row counts as weights.
+
+    Aggregated map-side, so a value shared by a third of all rows costs
+    one partial row per task.  Everything the fit needs comes from here.
+    """
+    return (features.groupBy("response_time_ms", "status_code_d")
+            .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+
+
+def scaling_of_points(points: DataFrame) -> Scaling:
+    """Weighted mean and sample deviation of both features (two passes)."""
+    w = F.col("weight")
+    first = points.agg(F.sum(w).alias("n"),
+                       (F.sum(w * F.col("response_time_ms")) / F.sum(w)).alias("ml"),
+                       (F.sum(w * F.col("status_code_d")) / F.sum(w)).alias("ms")).first()
+    n = int(first["n"] or 0)
+    if n == 0:
+        return Scaling(0, None, None, None, None)
+    second = points.agg(
+        F.sum(w * (F.col("response_time_ms") - F.lit(first["ml"])) ** 2).alias("vl"),
+        F.sum(w * (F.col("status_code_d") - F.lit(first["ms"])) ** 2).alias("vs")).first()
+
+    def deviation(squares):
+        return math.sqrt(squares / (n - 1)) if n > 1 else None
+
+    return Scaling(n, first["ml"], deviation(second["vl"]), first["ms"], deviation(second["vs"]))
+
+
 def feature_scaling(features: DataFrame) -> Scaling:
-    """Aggregate the four moments in one distributed pass."""
-    row = features.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg("response_time_ms").alias("ml"), F.stddev_samp("response_time_ms").alias("sl"),
-        F.avg("status_code_d").alias("ms"), F.stddev_samp("status_code_d").alias("ss"),
-    ).first()
-    return Scaling(int(row["rows"]), row["ml"], row["sl"], row["ms"], row["ss"])
+    """Moments of the two features over all rows (from the weighted points)."""
+    return scaling_of_points(weighted_points(features))
 
 
 def _z(value: str, mean: float | None, std: float | None) -> Column:
@@ -102,12 +126,11 @@ def min_rows_guard(features: DataFrame, k: int = 3) -> DataFrame:
                     (F.col("complete_rows") >= F.lit(ROWS_PER_CLUSTER * k)).alias("proceed")))
 
 
-def _training_points(scaled: DataFrame) -> DataFrame:
-    """Distinct feature pairs weighted by their row counts."""
-    points = (scaled.groupBy("z_latency", "z_status")
-              .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+def _training_points(points: DataFrame, scaling: Scaling) -> DataFrame:
+    """Weighted points with standard scores as an MLlib feature vector."""
+    scored = with_standard_scores(points, scaling)
     assembler = VectorAssembler(inputCols=["z_latency", "z_status"], outputCol="features")
-    return assembler.transform(points)
+    return assembler.transform(scored)
 
 
 def nearest_center(centers: tuple[tuple[float, float], ...]) -> Column:
@@ -157,22 +180,23 @@ def _fit_once(points: DataFrame, k: int, seed: int,
                cost=cost)
 
 
-def fit_best(scaled: DataFrame, ks: tuple[int, ...], seeds: tuple[int, ...],
+def fit_best(points: DataFrame, scaling: Scaling, ks: tuple[int, ...], seeds: tuple[int, ...],
              parallelism: int = 8) -> dict[int, Fit]:
     """Cheapest fit per ``k`` over all ``seeds``; ties go to the earlier seed.
 
-    The weighted distinct points are cached once and every (k, seed) fit
-    runs as its own concurrent Spark job over them.
+    ``points`` are the weighted distinct pairs of :func:`weighted_points`.
+    They are cached once and every (k, seed) fit runs as its own
+    concurrent Spark job over them.
     """
-    points = _training_points(scaled).persist(StorageLevel.MEMORY_AND_DISK)
+    training = _training_points(points, scaling).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        head = points.select("z_latency", "z_status").limit(max(ks) + 1).collect()
+        head = training.select("z_latency", "z_status").limit(max(ks) + 1).collect()
         few = tuple((float(r[0]), float(r[1])) for r in head) if len(head) <= max(ks) else None
         jobs = [(k, seed) for k in ks for seed in seeds]
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
-            fits = list(pool.map(lambda job: _fit_once(points, job[0], job[1], few), jobs))
+            fits = list(pool.map(lambda job: _fit_once(training, job[0], job[1], few), jobs))
     finally:
-        points.unpersist()
+        training.unpersist()
     best: dict[int, Fit] = {}
     for fit in fits:
         if fit.k not in best or fit.cost < best[fit.k].cost:
@@ -180,9 +204,20 @@ def fit_best(scaled: DataFrame, ks: tuple[int, ...], seeds: tuple[int, ...],
     return best
 
 
-def fit_kmeans(scaled: DataFrame, k: int = 3, seeds: tuple[int, ...] = (FIRST_SEED,)) -> Fit:
-    """Fit once per seed on the weighted distinct points; keep the cheapest."""
-    return fit_best(scaled, (k,), seeds)[k]
+def fit_kmeans(features: DataFrame, k: int = 3, seeds: tuple[int, ...] = (FIRST_SEED,)
+               ) -> tuple[Fit | None, Scaling]:
+    """Fit once per seed on the weighted distinct points; keep the cheapest.
+
+    Returns ``(None, scaling)`` when there are fewer than ``5 k`` rows.
+    """
+    points = weighted_points(features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scaling = scaling_of_points(points)
+        if scaling.rows < ROWS_PER_CLUSTER * k:
+            return None, scaling
+        return fit_best(points, scaling, (k,), seeds)[k], scaling
+    finally:
+        points.unpersist()
 
 
 def best_of_n_seeds(n: int = N_FITS) -> tuple[int, ...]:
@@ -196,12 +231,15 @@ def assign_clusters(scaled: DataFrame, fit: Fit) -> DataFrame:
 
 def kmeans_labels(features: DataFrame, k: int = 3, seeds: tuple[int, ...] = (FIRST_SEED,)
                   ) -> tuple[DataFrame, Fit | None]:
-    """Standardize, fit and label; ``(empty, None)`` below ``5 k`` rows."""
-    scaling = feature_scaling(features)
+    """Standardize, fit and label; ``(empty, None)`` below ``5 k`` rows.
+
+    The input is read twice: once into the weighted points that give the
+    moments and the fit, and once to label every row.
+    """
+    fit, scaling = fit_kmeans(features, k, seeds)
     scaled = with_standard_scores(features, scaling)
-    if scaling.rows < ROWS_PER_CLUSTER * k:
+    if fit is None:
         return scaled.withColumn("cluster", F.lit(None).cast("int")).where(F.lit(False)), None
-    fit = fit_kmeans(scaled, k, seeds)
     return assign_clusters(scaled, fit), fit
 
 
@@ -259,10 +297,13 @@ def top_anomalies(anomalies: DataFrame, n: int = 15) -> DataFrame:
 def kmeans_k_sweep(features: DataFrame, ks: tuple[int, ...] = (2, 3, 4, 5, 6),
                    n: int = N_FITS) -> DataFrame:
     """Best-of-n cost and smallest occupied cluster size for each ``k``."""
-    scaling = feature_scaling(features)
-    scaled = with_standard_scores(features, scaling)
-    eligible = tuple(k for k in ks if scaling.rows >= ROWS_PER_CLUSTER * k)
-    fits = fit_best(scaled, eligible, best_of_n_seeds(n)) if eligible else {}
+    points = weighted_points(features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scaling = scaling_of_points(points)
+        eligible = tuple(k for k in ks if scaling.rows >= ROWS_PER_CLUSTER * k)
+        fits = fit_best(points, scaling, eligible, best_of_n_seeds(n)) if eligible else {}
+    finally:
+        points.unpersist()
     rows = [(k, fits[k].cost, min(s for s in fits[k].sizes if s > 0)) for k in eligible]
     schema = T.StructType([T.StructField("k", T.IntegerType()),
                            T.StructField("cost", T.DoubleType()),

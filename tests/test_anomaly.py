@@ -39,6 +39,16 @@ def test_standard_scores_use_sample_deviation(spark):
     assert all(r["z_status"] == 0.0 for r in z)
 
 
+def test_weighted_moments_match_row_moments(spark, sf0001):
+    feats = complete_feature_rows(enrich(spark.read.parquet(os.path.join(sf0001, "log_records.parquet"))))
+    got = A.feature_scaling(feats)
+    row = feats.agg(F.avg("response_time_ms"), F.stddev_samp("response_time_ms"),
+                    F.avg("status_code_d"), F.stddev_samp("status_code_d"), F.count(F.lit(1))).first()
+    assert got.rows == row[4]
+    for a, b in zip((got.mean_latency, got.std_latency, got.mean_status, got.std_status), row[:4]):
+        assert math.isclose(a, b, rel_tol=1e-9)
+
+
 def _planted(spark):
     points = [(50 + i % 20, 200) for i in range(300)]
     points += [(1000 + i % 20, 500) for i in range(60)]
@@ -65,10 +75,9 @@ def _nearest(z, centers):
 
 def test_fit_invariants_on_log_rows(spark, sf0001):
     feats = complete_feature_rows(enrich(spark.read.parquet(os.path.join(sf0001, "log_records.parquet"))))
-    scaling = A.feature_scaling(feats)
+    single, scaling = A.fit_kmeans(feats, 3, (42,))
+    best, _ = A.fit_kmeans(feats, 3, A.best_of_n_seeds())
     scaled = A.with_standard_scores(feats, scaling)
-    single = A.fit_kmeans(scaled, 3, (42,))
-    best = A.fit_kmeans(scaled, 3, A.best_of_n_seeds())
     assert best.cost <= single.cost + 1e-9
     labelled = A.assign_clusters(scaled, best).collect()
     assert len(labelled) == scaling.rows == sum(best.sizes)
