@@ -69,10 +69,15 @@ def work_root(spark: SparkSession) -> str:
 
     The folder comes from ``spark.checkpoint.dir``.  Only a local-mode
     session without that setting gets a fresh private folder, which is
-    then recorded in the session so later calls agree.
+    then given to the context as its checkpoint folder so later calls
+    agree.
     """
     root = _configured_checkpoint_dir(spark)
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            # Named in the session but not yet given to the context, which
+            # DataFrame.checkpoint() reads.
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -80,7 +85,6 @@ def work_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "that every executor can reach")
     root = tempfile.mkdtemp(prefix="loglens-work-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 

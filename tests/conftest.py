@@ -24,9 +24,7 @@ def spark():
               "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        work = tempfile.mkdtemp(prefix="loglens-tests-")
-        session.conf.set("spark.checkpoint.dir", work)
-        session.sparkContext.setCheckpointDir(work)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loglens-tests-"))
     yield session
     session.stop()
 
