@@ -83,3 +83,30 @@ def test_sketch_percentile_is_an_observed_value_within_rank_bound(spark):
     lo, hi = ranked[target - 1 - slack], ranked[min(m - 1, target - 1 + slack)]
     assert lo <= got <= hi
     assert got in set(values.tolist())
+
+
+def test_rate_and_mean_match_decimal_arithmetic_on_random_inputs(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rng = random.Random(31)
+    pairs = [(rng.randint(0, n), n) for n in
+             [rng.randint(1, 50) for _ in range(200)] + [rng.randint(10 ** 9, 10 ** 15) for _ in range(200)]]
+    pairs += [(5999, 20000), (1, 32), (6, 217), (1, 8), (3, 8)]
+    df = spark.createDataFrame(pairs, "e long, n long")
+    got = [r[0] for r in df.select(rate_half_up("e", "n")).collect()]
+    want = [float((Decimal(e) / Decimal(n)).quantize(Decimal("0.0001"), ROUND_HALF_UP))
+            for e, n in pairs]
+    assert got == want
+
+    groups = []
+    for g in range(150):
+        values = [round(rng.uniform(0, 3000), 2) for _ in range(rng.randint(1, 9))]
+        if g % 10 == 0:
+            values = [0.005, 0.015, 0.025][: rng.randint(1, 3)]  # exact half-cent means
+        groups += [(g, v) for v in values]
+    df = spark.createDataFrame(groups, "g int, x double")
+    got = {r["g"]: r["m"] for r in df.groupBy("g").agg(mean_half_up("x").alias("m")).collect()}
+    for g in {g for g, _ in groups}:
+        xs = [Decimal(repr(x)) for gg, x in groups if gg == g]
+        want = float((sum(xs) / len(xs)).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        assert got[g] == want, g
