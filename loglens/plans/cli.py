@@ -35,6 +35,9 @@ def _parser() -> argparse.ArgumentParser:
     mon.add_argument("--trigger-seconds", type=float, default=2)
     mon.add_argument("--metrics-trigger-seconds", type=float, default=10)
     mon.add_argument("--max-files-per-trigger", type=int, default=20)
+    mon.add_argument("--files-per-partition", type=int, default=None,
+                     help="cluster each micro-batch so an archive partition gets at most this "
+                          "many new files")
     mon.add_argument("--once", action="store_true", help="process what has landed, then stop")
 
     rep = sub.add_parser("reports", help="batch reports over the archive")
@@ -75,7 +78,8 @@ def main(argv: list[str] | None = None) -> int:
                 error_threshold=args.error_threshold,
                 trigger_seconds=None if once else args.trigger_seconds,
                 metrics_trigger_seconds=None if once else args.metrics_trigger_seconds,
-                max_files_per_trigger=args.max_files_per_trigger)
+                max_files_per_trigger=args.max_files_per_trigger,
+                files_per_partition=args.files_per_partition)
             if once:
                 monitor.await_completion()
             else:
