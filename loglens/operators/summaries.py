@@ -217,5 +217,5 @@ __all__ = [
     "service_summary", "service_summary_exact", "host_error_counts", "noisy_hosts",
     "hourly_trend", "daily_service_summary", "archive_partition_counts", "global_kpis",
     "minute_trend_filled", "distinct_services", "event_count", "dashboard_service_table",
-    "dashboard_noisy_hosts", "hourly_service_trend", "host_share_by_service",
+    "dashboard_noisy_hosts", "hourly_service_trend", "host_share_by_service", "exact_measures",
 ]
