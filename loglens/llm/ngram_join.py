@@ -5,8 +5,9 @@ The join works on globally ordered n-gram sets, rarest n-grams first:
 1. Each document becomes a set of 64-bit n-gram hashes. Documents with equal sets form a class, and
    only classes are compared, so thousands of copies cost no more than one.
 2. Two sets can only be similar enough when the first ``n - ceil(t * n) + 1`` n-grams of each, its
-   prefix, share a member. With the order taken from a sketch of all n-gram counts, this leaves
-   the classes that may have a partner at all.
+   prefix, share a member; and with a prefix that is longer by ``k``, at least ``k + 1`` members.
+   With the order taken from a sketch of all n-gram counts and ``k`` an eighth of the set, this
+   leaves the classes that may have a partner at all.
 3. Among those, n-grams are counted exactly and the sets ordered anew. Classes that now share a
    prefix n-gram fall into the same block.
 4. Inside a block the ordered sets of some classes, the probes, are stored in a prefix tree, and
@@ -42,6 +43,8 @@ SKETCH_SLOTS = 1 << 20
 SKETCH_ROW = 1 << 14
 #: A table of at most so many document ids is broadcast; a larger one is joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+#: The prefix is longer by one n-gram for so many of the set, and as many more must be shared.
+PREFIX_SHARE = 8
 
 
 def ngram_hashes(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -117,6 +120,21 @@ def _digest(own: np.ndarray) -> bytes:
     return hashlib.blake2b(own.tobytes(), digest_size=16).digest()
 
 
+def _digests(width: int) -> Callable:
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [(len(own), _digest(own)) for _, own in ngram_hashes(batch["text"], width)]
+            columns = [batch["doc_id"], pa.array([n for n, _ in sets], pa.int64()), pa.array([x for _, x in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "digest"])
+
+    return digests
+
+
+def _least(n: int, percent: int) -> int:
+    """N-grams that a set of ``n`` shares with every similar one."""
+    return -(-n * percent // 100)
+
+
 def _prefixes(frequencies: Broadcast, width: int, percent: int) -> Callable:
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,7 +142,8 @@ def _prefixes(frequencies: Broadcast, width: int, percent: int) -> Callable:
             for _, own in ngram_hashes(batch["text"], width):
                 sizes.append(len(own))
                 digests.append(_digest(own))
-                firsts.append(_ordered(own, frequencies.value)[: len(own) + 1 + -len(own) * percent // 100].view(np.int64) if len(own) else own.view(np.int64))
+                longest = len(own) - _least(len(own), percent) + len(own) // PREFIX_SHARE + 1
+                firsts.append(_ordered(own, frequencies.value)[:longest].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
                 ["doc_id", "n", "digest", "prefix"],
@@ -257,9 +276,12 @@ def _stars(entries: DataFrame) -> DataFrame:
 
 def _candidate_blocks(classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Classes that may have a similar one: ``block, node, n, grams``, with the n-grams that others share."""
-    stars = _stars(classes.select("node", F.explode("prefix").alias("gram")))
-    nodes = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = classes.drop("prefix").join(nodes, "node").transform(stored)
+    entries = classes.select("node", F.explode("prefix").alias("gram"))
+    shared = entries.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a != b").select("gram")
+    counts = entries.join(shared, "gram").groupBy("node").agg(F.count("*").alias("shared"))
+    # The smallest similar set has ceil(n * percent / 100) n-grams, and a prefix that is longer by its own eighth.
+    needed = F.floor(F.ceil(F.col("n") * percent / 100) / PREFIX_SHARE) + 1
+    wanted = classes.drop("prefix").join(counts, "node").filter(F.col("shared") >= needed).drop("shared").transform(stored)
     ids = wanted.select(F.col("first_id").alias("wanted_id")).distinct()
     if wanted.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
@@ -292,11 +314,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     frequencies = spark.sparkContext.broadcast(ngram_frequencies(docs, width))
-    sized = docs.mapInArrow(
-        _prefixes(frequencies, width, percent), "doc_id long, n long, digest binary, prefix array<long>"
-    ).transform(stored)
     classes = (
-        sized.filter("n > 0")
+        docs.mapInArrow(_prefixes(frequencies, width, percent), "doc_id long, n long, digest binary, prefix array<long>")
+        .filter("n > 0")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
         .withColumn("node", F.monotonically_increasing_id())
@@ -321,6 +341,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     joined = joined.withColumn("component", F.coalesce("component", "node"))
     lowest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = joined.join(lowest, "component").select("digest", "component_id")
+    sized = docs.mapInArrow(_digests(width), "doc_id long, n long, digest binary")
     return sized.join(found, "digest", "left").select(
         "doc_id",
         F.col("n").alias("n_shingles"),
