@@ -26,13 +26,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components
 from loglens.llm.storing import stored
-from loglens.llm.textbytes import LOWER, RangeHasher, combine, find_words, text_slices
+from loglens.llm.textbytes import LOWER, RangeHasher, combine, find_words, mix, text_slices
 
 #: Probes that a large block is first matched with.
 PROBES = 24
@@ -120,12 +121,18 @@ def _digest(own: np.ndarray) -> bytes:
     return hashlib.blake2b(own.tobytes(), digest_size=16).digest()
 
 
+def _mark(digest: bytes) -> int:
+    """Short form of a digest; sets that share it only make each other candidates."""
+    return int.from_bytes(digest[:8], "little", signed=True) or 1
+
+
 def _digests(width: int) -> Callable:
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [(len(own), _digest(own)) for _, own in ngram_hashes(batch["text"], width)]
             columns = [batch["doc_id"], pa.array([n for n, _ in sets], pa.int64()), pa.array([x for _, x in sets], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "digest"])
+            columns.append(pa.array([_mark(x) for _, x in sets], pa.int64()))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "digest", "mark"])
 
     return digests
 
@@ -135,21 +142,74 @@ def _least(n: int, percent: int) -> int:
     return -(-n * percent // 100)
 
 
-def _prefixes(frequencies: Broadcast, width: int, percent: int) -> Callable:
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+#: Stands for the owner of an n-gram that several sets of a batch have.
+_SEVERAL = 0
+
+
+def _packed_prefixes(frequencies: Broadcast, width: int, percent: int, shards: int) -> Callable:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Prefix n-grams and their sets, packed by the shard that compares them.
+
+        N-grams that two sets of the batch have are known to be shared: they are counted here, and
+        sent once.
+        """
+        pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
-            sizes, digests, firsts = [], [], []
-            for _, own in ngram_hashes(batch["text"], width):
-                sizes.append(len(own))
-                digests.append(_digest(own))
-                longest = len(own) - _least(len(own), percent) + len(own) // PREFIX_SHARE + 1
-                firsts.append(_ordered(own, frequencies.value)[:longest].view(np.int64))
+            sets = {_mark(_digest(own)): own for _, own in ngram_hashes(batch["text"], width) if len(own)}
+            longest = [len(x) - _least(len(x), percent) + len(x) // PREFIX_SHARE + 1 for x in sets.values()]
+            firsts = [_ordered(own, frequencies.value)[:n] for own, n in zip(sets.values(), longest, strict=True)]
+            if not firsts:
+                continue
+            marks = np.repeat(np.fromiter(sets, np.int64, len(sets)), longest)
+            grams = np.concatenate(firsts)
+            _, first, place, times = np.unique(grams, return_index=True, return_inverse=True, return_counts=True)
+            several = times[place] > 1
+            known, counts = np.unique(marks[several], return_counts=True)
+            once = np.zeros(len(grams), dtype=bool)
+            once[first] = True
+            marks = np.where(several, _SEVERAL, marks)[once]
+            grams = grams[once]
+            shard = (mix(grams) % np.uint64(shards)).astype(np.int64)
+            order = np.argsort(shard, kind="stable")
+            edges = np.searchsorted(shard[order], np.arange(shards + 1))
+            parts = [order[a:b] for a, b in zip(edges, edges[1:]) if b > a]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
-                ["doc_id", "n", "digest", "prefix"],
+                [
+                    pa.array([int(shard[x[0]]) for x in parts] + [0], pa.int32()),
+                    pa.array([pack(grams[x].tobytes()) for x in parts] + [None], pa.binary()),
+                    pa.array([pack(marks[x].tobytes()) for x in parts] + [known.tobytes()], pa.binary()),
+                    pa.array([None] * len(parts) + [counts], pa.list_(pa.int64())),
+                ],
+                ["shard", "grams", "marks", "counts"],
             )
 
-    return prefixes
+    return packed
+
+
+def _shared_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set the number of its prefix n-grams in this shard that another set has, too."""
+
+    def counted(marks: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(marks), pa.array(counts, pa.int64())], ["mark", "shared"])
+
+    kept: dict[int, list[tuple[bytes, bytes]]] = {}
+    for batch in batches:
+        for shard, grams, marks, counts in zip(*(batch[x].to_pylist() for x in batch.schema.names), strict=True):
+            if grams is None:
+                yield counted(np.frombuffer(marks, np.int64), np.array(counts, np.int64))
+            else:
+                kept.setdefault(shard, []).append((grams, marks))
+    for rows in kept.values():
+        grams, marks = (np.frombuffer(b"".join(zstandard.decompress(x[k]) for x in rows), np.int64) for k in (0, 1))
+        order = np.lexsort((marks, grams))
+        grams, marks = grams[order], marks[order]
+        new = np.concatenate([[True], (grams[1:] != grams[:-1]) | (marks[1:] != marks[:-1])])
+        grams, marks = grams[new], marks[new]
+        starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+        sizes = np.diff(np.append(starts, len(grams)))
+        several = np.logical_or.reduceat(marks == _SEVERAL, starts)
+        shared = np.repeat((sizes > 1) | several, sizes) & (marks != _SEVERAL)
+        yield counted(*np.unique(marks[shared], return_counts=True))
 
 
 def _sets(width: int) -> Callable:
@@ -274,14 +334,16 @@ def _stars(entries: DataFrame) -> DataFrame:
     return entries.join(shared.drop("last"), "gram").select("a", F.col("node").alias("b")).distinct()
 
 
-def _candidate_blocks(classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _candidate_blocks(classes: DataFrame, docs: DataFrame, frequencies: Broadcast, width: int, percent: int) -> DataFrame:
     """Classes that may have a similar one: ``block, node, n, grams``, with the n-grams that others share."""
-    entries = classes.select("node", F.explode("prefix").alias("gram"))
-    shared = entries.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a != b").select("gram")
-    counts = entries.join(shared, "gram").groupBy("node").agg(F.count("*").alias("shared"))
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = docs.select("text").mapInArrow(
+        _packed_prefixes(frequencies, width, percent, shards), "shard int, grams binary, marks binary, counts array<long>"
+    )
+    counts = packed.repartition(shards, "shard").mapInArrow(_shared_counts, "mark long, shared long").groupBy("mark").agg(F.sum("shared").alias("shared"))
     # The smallest similar set has ceil(n * percent / 100) n-grams, and a prefix that is longer by its own eighth.
     needed = F.floor(F.ceil(F.col("n") * percent / 100) / PREFIX_SHARE) + 1
-    wanted = classes.drop("prefix").join(counts, "node").filter(F.col("shared") >= needed).drop("shared").transform(stored)
+    wanted = classes.join(counts, "mark").filter(F.col("shared") >= needed).drop("shared", "mark").transform(stored)
     ids = wanted.select(F.col("first_id").alias("wanted_id")).distinct()
     if wanted.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
@@ -314,15 +376,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     frequencies = spark.sparkContext.broadcast(ngram_frequencies(docs, width))
+    sized = docs.mapInArrow(_digests(width), "doc_id long, n long, digest binary, mark long").transform(stored)
     classes = (
-        docs.mapInArrow(_prefixes(frequencies, width, percent), "doc_id long, n long, digest binary, prefix array<long>")
-        .filter("n > 0")
+        sized.filter("n > 0")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+        .agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("mark").alias("mark"))
         .withColumn("node", F.monotonically_increasing_id())
         .transform(stored)
     )
-    blocked = _candidate_blocks(classes, docs, width, percent).transform(stored)
+    blocked = _candidate_blocks(classes, docs, frequencies, width, percent).transform(stored)
     sizes = blocked.groupBy("block").agg(F.count("*").alias("members"))
     members = blocked.join(sizes, "block").withColumn("known", F.col("node"))
     # A block of up to PROBES classes is compared in full; of a larger one about as many are probes.
@@ -341,7 +403,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     joined = joined.withColumn("component", F.coalesce("component", "node"))
     lowest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = joined.join(lowest, "component").select("digest", "component_id")
-    sized = docs.mapInArrow(_digests(width), "doc_id long, n long, digest binary")
     return sized.join(found, "digest", "left").select(
         "doc_id",
         F.col("n").alias("n_shingles"),
