@@ -281,30 +281,47 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = columns["sizes"].astype(np.int64)
         starts = np.cumsum(sizes) - sizes
         places = starts + columns["anchors"]
-        anchors = np.zeros(len(sizes), dtype=np.uint64)
+        anchors, whole = np.zeros(len(sizes), dtype=np.uint64), np.zeros(len(sizes), dtype=np.uint64)
         for low in range(0, len(sizes), 50_000):
             some = slice(low, low + 50_000)
             first = starts[low]
             piece = data[first : starts[some][-1] + sizes[some][-1]]
-            anchors[some] = RangeHasher(piece).hash(places[some] - first, places[some] - first + ANCHOR)
+            hasher = RangeHasher(piece)
+            anchors[some] = hasher.hash(places[some] - first, places[some] - first + ANCHOR)
+            whole[some] = hasher.hash(starts[some] - first, starts[some] - first + sizes[some])
         order = np.lexsort((columns["ids"], anchors))
         groups = np.flatnonzero(np.concatenate([[True], anchors[order][1:] != anchors[order][:-1]]))
         ends = np.append(groups[1:], len(order))
         shared = columns["ids"][order[groups]] != columns["ids"][order[ends - 1]]
         chosen = order[np.repeat(shared, ends - groups)]
-        group_sizes = (ends - groups)[shared]
+        # Of equal stretches one, of the smallest id, goes into the suffix array; larger ids lose theirs.
+        chosen = chosen[np.lexsort((columns["ids"][chosen], whole[chosen], anchors[chosen]))]
+        new = np.ones(len(chosen), dtype=bool)
+        new[1:] = whole[chosen[1:]] != whole[chosen[:-1]]
+        firsts = chosen[new]
+        number = np.cumsum(new) - 1
+        later = columns["ids"][chosen] > columns["ids"][firsts][number]
+        copied = chosen[later]
+        if len(copied):
+            yield spans(columns["ids"][copied], columns["texts"][copied], columns["starts"][copied], columns["starts"][copied] + sizes[copied])
+        alike, number = chosen[~later], number[~later]
+        chosen = firsts
+        group_sizes = np.diff(np.append(np.flatnonzero(np.concatenate([[True], anchors[chosen][1:] != anchors[chosen][:-1]])), len(chosen))) if len(chosen) else chosen
         # Whole groups of an anchor are added until a suffix array is large enough.
         total = np.cumsum(sizes[chosen])[np.cumsum(group_sizes) - 1] if len(chosen) else np.zeros(0, np.int64)
         cuts = np.searchsorted(total, np.arange(SHARD_BYTES, (total[-1] if len(total) else 0) + SHARD_BYTES, SHARD_BYTES))
         low = 0
         for cut in np.unique(np.minimum(cuts, len(total) - 1)) if len(total) else ():
             high = int(np.cumsum(group_sizes)[cut])
-            some = chosen[low:high]
+            some, begin = chosen[low:high], low
             low = high
             if len(some):
                 found = _equal_strings(_gather(data, starts[some], sizes[some]), sizes[some], columns["ids"][some])
                 stretch, first, last = _spans(found, sizes[some])
-                own = some[stretch]
+                # Every stretch of the same id that equals the one compared has the same spans.
+                left, right = np.searchsorted(number, stretch + begin), np.searchsorted(number, stretch + begin, side="right")
+                own = alike[_gather(np.arange(len(alike)), left, right - left)]
+                first, last = np.repeat(first, right - left), np.repeat(last, right - left)
                 yield spans(columns["ids"][own], columns["texts"][own], columns["starts"][own] + first, columns["starts"][own] + last)
 
 
