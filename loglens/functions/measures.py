@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 #: Relative rank accuracy of the streaming-friendly percentile sketch.
 DEFAULT_ACCURACY = 10000
 
-#: Latencies are summed as decimals of this type; values too large for it
-#: (beyond 10^18 ms) are left out of both the sum and the divisor.
+#: Latencies are summed as decimals of this type.  Groups that hold a value
+#: too large for it (beyond 10^18 ms) are averaged as doubles instead.
 _LATENCY_DECIMAL = "decimal(24,6)"
 
 
@@ -36,12 +36,13 @@ def error_count(flag: Column | str = "is_error") -> Column:
 def _half_up_quotient(numerator: Column, denominator: Column) -> Column:
     """round(numerator / denominator) half up, as an exact integer.
 
-    ``(2 a + b) div (2 b)`` never rounds an intermediate quotient.  Null
-    when the denominator is 0.
+    The floor of ``(2 a + b) / (2 b)`` never rounds an intermediate quotient:
+    the remainder is taken off first, so the division is exact.  It stays a
+    decimal, which no group can overflow.  Null when the denominator is 0.
     """
     two = F.lit(2).cast("decimal(1,0)")
-    return F.when(denominator > 0,
-                  F.call_function("div", two * numerator + denominator, two * denominator))
+    above, below = two * numerator + denominator, two * denominator
+    return F.when(denominator > 0, (above - above % below) / below)
 
 
 def latency_decimal(value: Column | str = "response_time_ms") -> Column:
@@ -49,11 +50,25 @@ def latency_decimal(value: Column | str = "response_time_ms") -> Column:
     return _col(value).try_cast(_LATENCY_DECIMAL)
 
 
-def half_up_mean(total: Column, count: Column, scale: int = 2) -> Column:
-    """``total / count`` rounded half up for aggregated decimal totals."""
+def oversized_latency(value: Column | str = "response_time_ms") -> Column:
+    """A latency that :func:`latency_decimal` cannot hold; null for others."""
+    return F.when(latency_decimal(value).isNull(), _col(value))
+
+
+def half_up_mean(total: Column, count: Column, scale: int = 2,
+                 oversized: Column | None = None) -> Column:
+    """``total / count`` rounded half up for aggregated decimal totals.
+
+    ``oversized`` is the sum of the latencies that are not in ``total``, null
+    if there are none; ``count`` counts both.
+    """
     units = total * F.lit(10 ** scale).cast("decimal(10,0)")
-    return (_half_up_quotient(units, count.cast("decimal(20,0)")).cast("double")
-            / F.lit(float(10 ** scale)))
+    exact = (_half_up_quotient(units, count.cast("decimal(20,0)")).cast("double")
+             / F.lit(float(10 ** scale)))
+    if oversized is None:
+        return exact
+    rough = (F.coalesce(total.cast("double"), F.lit(0.0)) + oversized) / count
+    return F.when(oversized.isNull(), exact).otherwise(F.round(rough, scale))
 
 
 def mean_half_up(value: Column | str = "response_time_ms", scale: int = 2) -> Column:
@@ -62,8 +77,8 @@ def mean_half_up(value: Column | str = "response_time_ms", scale: int = 2) -> Co
     Values are summed as decimals with 6 places; the rounded mean is the
     half-up integer quotient of the scaled sum by the count.
     """
-    exact = latency_decimal(value)
-    return half_up_mean(F.sum(exact), F.count(exact), scale)
+    return half_up_mean(F.sum(latency_decimal(value)), F.count(_col(value)), scale,
+                        F.sum(oversized_latency(value)))
 
 
 def rate_half_up(numerator: Column | str, denominator: Column | str,
@@ -85,5 +100,9 @@ def p99_approx(value: Column | str = "response_time_ms",
 
 
 def round_half_up_double(value: Column | str, scale: int = 2) -> Column:
-    """Round a double half up on its decimal digits (6 kept before rounding)."""
-    return F.round(_col(value).try_cast("decimal(30,6)"), scale).cast("double")
+    """Round a double half up on its decimal digits (6 kept before rounding).
+
+    Values beyond 10^24 have no decimals and stay as they are.
+    """
+    exact = F.round(_col(value).try_cast("decimal(30,6)"), scale).cast("double")
+    return F.coalesce(exact, _col(value))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.operators.keys import join_on_keys
+from loglens.session import work_root
 
 _SLICE = "_slice"
 
@@ -52,6 +53,9 @@ def percentile_with_totals(hist: DataFrame, keys: Sequence[str], value: str, q:
     sliced = (hist.select(*keys, value, effective.alias("_w"), *totals)
               .repartitionByRange(*order)
               .withColumn(_SLICE, F.spark_partition_id()))
+    # Several branches below read the slices; stored, their numbers are the same in all.
+    work_root(hist.sparkSession)
+    sliced = sliced.checkpoint(eager=True)
 
     slice_key = [_SLICE, *keys]
     in_slice = (Window.partitionBy(*slice_key).orderBy(val.asc_nulls_first())

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.measures import DEFAULT_ACCURACY
+from loglens.functions.measures import DEFAULT_ACCURACY, rate_half_up
 from loglens.operators.keys import join_on_keys
 from loglens.operators.sequence import global_row_index, running_max
 from loglens.operators.windows import (
@@ -36,6 +36,8 @@ from loglens.session import work_root
 FILES_PER_TRIGGER = 20
 #: Watermark delay behind the newest event time.
 WATERMARK_DELAY = "1 minute"
+#: A schedule of at most so many files is broadcast, so events stay where they are.
+BROADCAST_FILES = 1_000_000
 
 
 def _delay(delay: str):
@@ -78,7 +80,9 @@ def replay(events: DataFrame, files_per_trigger: int = FILES_PER_TRIGGER,
     ``events`` must carry ``file_name`` and ``landed_at`` next to the
     enriched record.
     """
-    schedule = file_schedule(events, files_per_trigger, delay)
+    schedule = file_schedule(events, files_per_trigger, delay).checkpoint(eager=True)
+    if schedule.count() <= BROADCAST_FILES:
+        schedule = F.broadcast(schedule)
     window_start = F.date_trunc("minute", "event_time")
     window_end = window_start + F.expr("interval 1 minute")
     return (events.join(schedule, "file_name", "left")
@@ -134,6 +138,32 @@ def stream_alerts(replayed: DataFrame, error_threshold: float = ERROR_THRESHOLD,
     return alert_records(error_spike_filter(closed, error_threshold))
 
 
+def alert_corrections(replayed: DataFrame, error_threshold: float = ERROR_THRESHOLD) -> DataFrame:
+    """Alerts the stream missed, raised falsely or raised with wrong counts.
+
+    Both alert sets come from one aggregate per window and service: over all
+    rows, and over those the stream kept.  Windows the stream has not closed
+    are left out.
+    """
+    window_end = F.col("window_start") + F.expr("interval 1 minute")
+    kept = (~F.col("dropped")).cast("long")
+    counts = (replayed.where(F.col("event_time").isNotNull() & (window_end <= F.col("final_mark")))
+              .groupBy("window_start", "service_name")
+              .agg(F.count(F.lit(1)).alias("events"), F.sum("is_error").cast("long").alias("errors"),
+                   F.sum(kept).alias("_events"), F.sum(kept * F.col("is_error")).alias("_errors"))
+              .withColumn("error_rate", rate_half_up("errors", "events")))
+    true = F.col("error_rate") >= error_threshold
+    sent = F.coalesce(rate_half_up("_errors", "_events") >= error_threshold, F.lit(False))
+    same = (F.col("events") == F.col("_events")) & (F.col("errors") == F.col("_errors"))
+    change = (F.when(true & ~sent, "missed").when(~true & sent, "false")
+              .when(true & sent & ~same, "changed"))
+    return (counts.withColumn("change", change).where(F.col("change").isNotNull())
+            .select("window_start", "service_name", "change",
+                    F.when(sent, F.col("_events")).alias("sent_events"),
+                    F.when(sent, F.col("_errors")).alias("sent_errors"),
+                    "events", "errors", "error_rate"))
+
+
 def lateness_profile(events: DataFrame, delay_seconds: int = 60) -> DataFrame:
     """How late rows land, per service: the evidence for a watermark delay.
 

@@ -14,11 +14,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.session import work_root
+
 _SLICE = "_slice"
 
 
 def _sliced(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    return df.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+    """Rows with the number of their slice, stored in the shared folder.
+
+    Slices and their totals are read in different branches of a plan; if
+    each branch cut its own slices, the numbers would not match.
+    """
+    work_root(df.sparkSession)
+    return (df.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+            .checkpoint(eager=True))
 
 
 def global_row_index(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:

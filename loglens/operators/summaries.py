@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.measures import (
-    DEFAULT_ACCURACY, error_count, half_up_mean, latency_decimal, mean_half_up, p99_approx,
-    rate_half_up, round_half_up_double, row_count,
+    DEFAULT_ACCURACY, error_count, half_up_mean, latency_decimal, mean_half_up, oversized_latency,
+    p99_approx, rate_half_up, round_half_up_double, row_count,
 )
 from loglens.functions.time import hour_label
 from loglens.operators.enrich import service_filter
@@ -39,18 +39,19 @@ def exact_measures(events: DataFrame, keys: list[str], count_name: str = "events
     hist = (events.groupBy(*keys, "response_time_ms")
             .agg(row_count().alias("_n"), error_count().alias("_err"))
             .withColumn("_lat_sum", lat * F.col("_n"))
-            .withColumn("_lat_n", F.when(lat.isNotNull(), F.col("_n"))))
+            .withColumn("_lat_n", F.when(F.col("response_time_ms").isNotNull(), F.col("_n")))
+            .withColumn("_lat_over", oversized_latency() * F.col("_n")))
     # The ranking below reads the histogram in several branches; a reliable
     # checkpoint in the shared folder makes the input scan happen once.
     work_root(events.sparkSession)
     hist = hist.checkpoint(eager=True)
     stats = percentile_with_totals(hist, keys, "response_time_ms", 0.99, "_p99", "_n",
-                                   totals=("_n", "_err", "_lat_sum", "_lat_n"))
+                                   totals=("_n", "_err", "_lat_sum", "_lat_n", "_lat_over"))
     return stats.select(
         *keys,
         F.col("_n").alias(count_name),
         F.col("_err").alias("errors"),
-        half_up_mean(F.col("_lat_sum"), F.col("_lat_n")).alias("avg_resp_ms"),
+        half_up_mean(F.col("_lat_sum"), F.col("_lat_n"), oversized=F.col("_lat_over")).alias("avg_resp_ms"),
         round_half_up_double("_p99", 2).alias("p99_resp_ms"),
         rate_half_up("_err", "_n").alias("error_rate"))
 

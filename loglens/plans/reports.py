@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import enrich as E
+from loglens.operators import incidents as I
 from loglens.operators import summaries as S
 from loglens.operators import windows as W
 from loglens.plans.tables import alert_log, enriched_records, log_records
@@ -130,3 +131,23 @@ def hourly_service_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def host_share_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.host_share_by_service(enriched_records(spark, tables_dir))
+
+
+def service_latency_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.latency_heatmap(enriched_records(spark, tables_dir))
+
+
+def error_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.error_signatures(enriched_records(spark, tables_dir))
+
+
+def incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.incidents(enriched_records(spark, tables_dir))
+
+
+def host_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.host_silences(enriched_records(spark, tables_dir))
+
+
+def service_slow_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.slow_requests(enriched_records(spark, tables_dir))

@@ -47,3 +47,8 @@ def stream_alert_job(spark: SparkSession, tables_dir: str,
 def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per service: how late rows land compared with the watermark delay."""
     return R.lateness_profile(enriched_records(spark, tables_dir))
+
+
+def alert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What late rows changed in the alerts of the stream."""
+    return R.alert_corrections(_replayed(spark, tables_dir))

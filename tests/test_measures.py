@@ -36,6 +36,12 @@ def test_mean_is_exact_then_half_up(spark):
     assert df.agg(mean_half_up("x")).first()[0] is None
 
 
+def test_mean_leaves_no_latency_out_and_never_wraps(spark):
+    df = spark.createDataFrame([("a", 1e19), ("a", 10.0), ("b", 5e17), ("b", 5e17)], "g string, x double")
+    got = {r["g"]: r["m"] for r in df.groupBy("g").agg(mean_half_up("x").alias("m")).collect()}
+    assert got == {"a": 5e18, "b": 5e17}
+
+
 def _interpolated(values, q=0.99):
     v = sorted(values)
     pos = q * (len(v) - 1)

@@ -98,3 +98,23 @@ def test_schedule_numbers_files_in_landing_order(spark):
     got = {r["file_name"]: r["batch"] for r in replayed.collect()}
     assert got == {"f1.json": 1, "f2.json": 1, "f3.json": 2, "f4.json": 2, "f5.json": 3}
     assert replayed.where(F.col("late_bound").isNotNull()).count() == 1
+
+
+def test_schedule_is_right_over_many_partitions(spark):
+    """Slices that Spark does not merge must still give one order of files."""
+    rng = random.Random(5)
+    files = [(f"f{i:03}.json", i, [(i + rng.randint(-6, 0), rng.randint(0, 59), "INFO")]) for i in range(10, 160)]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        schedule = R.file_schedule(enrich(records(spark, late_data_rows(files))), files_per_trigger=4)
+        got = {r["file_name"]: (r["batch"], r["late_bound"]) for r in schedule.collect()}
+    finally:
+        spark.conf.set(setting, "true")
+    marks, newest = [], MIDNIGHT
+    for k in range(0, len(files), 4):
+        bound = marks[-2] if len(marks) >= 2 else None
+        for name, _, events in files[k:k + 4]:
+            assert got[name] == (k // 4 + 1, bound)
+            newest = max(newest, *(MIDNIGHT + dt.timedelta(minutes=m, seconds=s) for m, s, _ in events))
+        marks.append(newest - dt.timedelta(minutes=1))
