@@ -36,7 +36,7 @@ def _ngrams(text: Column) -> Column:
     runs = lambda x: F.transform(F.sequence(F.lit(0), F.size(x) - WIDTH), lambda i: F.xxhash64(*[F.get(x, i + k) for k in range(WIDTH)]))
     # Inside a lambda the word hashes are evaluated once.
     every = F.transform(F.array(hashed), lambda x: F.when(F.size(x) >= WIDTH, runs(x)).otherwise(F.array(F.xxhash64(x))))
-    return F.when(F.trim(text) == "", F.array().cast("array<bigint>")).otherwise(F.get(every, F.lit(0)))
+    return F.when(F.size(F.filter(words, lambda x: x != "")) == 0, F.array().cast("array<bigint>")).otherwise(F.get(every, F.lit(0)))
 
 
 def _counted(grams: Column) -> Column:
