@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.labelled import held_out, labelled_sample
+from loglens.llm.storing import stored
 from loglens.llm.textbytes import SPACE, RangeHasher, TextSlice, combine, find_words, text_slices
 
 BUCKETS = 1 << 17
@@ -112,7 +113,7 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     """Weights and bias learned from the labelled sample; without any, every score is one half."""
-    sample = labelled_sample(docs, labels, "quality").mapInArrow(_sparse, "label int, buckets array<int>, counts array<long>")
+    sample = labelled_sample(docs, labels, "quality").mapInArrow(_sparse, "label int, buckets array<int>, counts array<long>").transform(stored)
     model = sample.coalesce(1).mapInArrow(_fit, "weights array<float>, bias double").first() if not sample.isEmpty() else None
     return (np.array(model["weights"], np.float32), model["bias"]) if model else (np.zeros(BUCKETS, np.float32), 0.0)
 
