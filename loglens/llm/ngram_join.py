@@ -76,9 +76,9 @@ def _count_ngrams(width: int) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SKETCH_SLOTS, dtype=np.int64)
         for batch in batches:
-            sets = [own for _, own in ngram_hashes(batch["text"], width)]
-            for k in range(0, len(sets), 1000):
-                counts += np.bincount(_slots(np.concatenate(sets[k : k + 1000])), minlength=SKETCH_SLOTS)
+            for _, own in ngram_hashes(batch["text"], width):
+                # An n-gram set may have several members in one slot.
+                np.add.at(counts, _slots(own), 1)
         if counts.any():
             rows = counts.reshape(-1, SKETCH_ROW)
             yield pa.RecordBatch.from_arrays(
@@ -112,9 +112,9 @@ def ngram_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     return totals.ravel()
 
 
-def _ordered(own: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-    """The global order: rare n-grams first, equally frequent ones by their hash."""
-    return own[np.argsort(frequencies[_slots(own)], kind="stable")]
+def _rarest(own: np.ndarray, frequencies: np.ndarray, n: int) -> np.ndarray:
+    """The first ``n`` in the global order: rare n-grams first, equally frequent ones by their hash."""
+    return own[np.argsort(frequencies[_slots(own)], kind="stable")[:n]]
 
 
 def _digest(own: np.ndarray) -> bytes:
@@ -155,20 +155,24 @@ def _packed_prefixes(frequencies: Broadcast, width: int, percent: int, shards: i
         """
         pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
-            sets = {_mark(_digest(own)): own for _, own in ngram_hashes(batch["text"], width) if len(own)}
-            longest = [len(x) - _least(len(x), percent) + len(x) // PREFIX_SHARE + 1 for x in sets.values()]
-            firsts = [_ordered(own, frequencies.value)[:n] for own, n in zip(sets.values(), longest, strict=True)]
+            firsts: dict[int, np.ndarray] = {}
+            for _, own in ngram_hashes(batch["text"], width):
+                if len(own) and (mark := _mark(_digest(own))) not in firsts:
+                    firsts[mark] = _rarest(own, frequencies.value, len(own) - _least(len(own), percent) + len(own) // PREFIX_SHARE + 1)
             if not firsts:
                 continue
-            marks = np.repeat(np.fromiter(sets, np.int64, len(sets)), longest)
-            grams = np.concatenate(firsts)
-            _, first, place, times = np.unique(grams, return_index=True, return_inverse=True, return_counts=True)
-            several = times[place] > 1
-            known, counts = np.unique(marks[several], return_counts=True)
-            once = np.zeros(len(grams), dtype=bool)
-            once[first] = True
-            marks = np.where(several, _SEVERAL, marks)[once]
-            grams = grams[once]
+            marks = np.repeat(np.fromiter(firsts, np.int64, len(firsts)), [len(x) for x in firsts.values()])
+            grams = np.concatenate(list(firsts.values()))
+            del firsts
+            order = np.argsort(grams)
+            starts = np.flatnonzero(np.concatenate([[True], np.diff(grams[order]) != 0]))
+            several = np.diff(np.append(starts, len(grams))) > 1
+            known, counts = np.unique(marks[order[np.repeat(several, np.diff(np.append(starts, len(grams))))]], return_counts=True)
+            # What is sent stays in the order of the sets, in which equal marks pack well.
+            marks[order[starts[several]]] = _SEVERAL
+            once = np.sort(order[starts])
+            grams, marks = grams[once], marks[once]
+            del order, starts, several, once
             shard = (mix(grams) % np.uint64(shards)).astype(np.int64)
             order = np.argsort(shard, kind="stable")
             edges = np.searchsorted(shard[order], np.arange(shards + 1))

@@ -1,6 +1,6 @@
 """Vectorised views of text columns inside Arrow batches: words, lines and their 64-bit hashes.
 
-Texts are handled as UTF-8 bytes. Batches are cut into slices of a few megabytes, so the working
+Texts are handled as UTF-8 bytes. Batches are cut into slices of half a megabyte, so the working
 arrays stay small however many rows Spark puts in a batch; a single longer text is a slice of its
 own and is never cut.
 """
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 _SEED = np.random.default_rng(20240506)
 #: One random 64-bit value per byte value.
 BYTE_VALUES = _SEED.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
