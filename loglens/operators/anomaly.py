@@ -17,7 +17,8 @@ Scale notes:
 
 Clusters are renumbered by member count ascending (ties by center), so
 cluster 0 is always the anomaly candidate and ids are stable across
-partitionings.
+partitionings.  Clusters without members, which only exist when there are
+fewer distinct points than clusters, come last.
 """
 
 from __future__ import annotations
@@ -164,6 +165,8 @@ def _fit_once(points: DataFrame, k: int, seed: int,
                        featuresCol="features", weightCol="weight",
                        predictionCol="_raw").fit(points)
         raw_centers = tuple((float(c[0]), float(c[1])) for c in model.clusterCenters())
+    # Fewer distinct points than clusters: the last center stands for the rest, without members.
+    raw_centers += raw_centers[-1:] * (k - len(raw_centers))
     labelled = points.withColumn("_raw", nearest_center(raw_centers))
     stats = (labelled.groupBy("_raw")
              .agg(F.sum("weight").alias("n"),
@@ -173,7 +176,7 @@ def _fit_once(points: DataFrame, k: int, seed: int,
     sizes = {int(r["_raw"]): int(r["n"]) for r in stats}
     cost = float(sum(r["cost"] for r in stats))
     order = sorted(range(len(raw_centers)),
-                   key=lambda i: (sizes.get(i, 0), raw_centers[i][0], raw_centers[i][1]))
+                   key=lambda i: (i not in sizes, sizes.get(i, 0), raw_centers[i][0], raw_centers[i][1]))
     return Fit(k=k, seed=seed,
                centers=tuple(raw_centers[i] for i in order),
                sizes=tuple(sizes.get(i, 0) for i in order),

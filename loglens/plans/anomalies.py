@@ -59,18 +59,33 @@ def kmeans_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_features(events: DataFrame, picked: Iterable[str] | None = None) -> DataFrame:
     """Dashboard clustering input: chosen services with both features present."""
     chosen = service_filter(events, picked)
-    return (chosen.where(F.col("response_time_ms").isNotNull() & F.col("status_code").isNotNull())
+    return (chosen.where(F.col("response_time_ms").isNotNull() & ~F.isnan("response_time_ms")
+                         & F.col("status_code").isNotNull())
             .select("service_name", "log_level", "response_time_ms",
                     F.col("status_code").cast("double").alias("status_code_d"),
                     "host", "event_time"))
 
 
+def dashboard_points(events: DataFrame, picked: Iterable[str] | None = None, k: int = 3
+                     ) -> tuple[DataFrame, A.Fit | None]:
+    """Every event of the chosen services with its cluster, and the fit.
+
+    These are the points of the plot of latency against status code; none
+    when there are too few rows to cluster.
+    """
+    labelled, fit = A.kmeans_labels(dashboard_features(events, picked), k, A.best_of_n_seeds())
+    return labelled.select("service_name", "log_level", "response_time_ms",
+                           "status_code_d", "cluster"), fit
+
+
 def dashboard_anomaly_table(events: DataFrame, picked: Iterable[str] | None = None,
                             k: int = 3) -> DataFrame:
-    labelled, fit = A.kmeans_labels(dashboard_features(events, picked), k, A.best_of_n_seeds())
-    shown = labelled.select("service_name", "log_level", "response_time_ms",
-                            "status_code_d", "cluster")
-    return A.anomaly_rows(shown, fit)
+    return A.anomaly_rows(*dashboard_points(events, picked, k))
+
+
+def dashboard_cluster_points(spark: SparkSession, tables_dir: str,
+                             picked: Iterable[str] | None = None, k: int = 3) -> DataFrame:
+    return dashboard_points(enriched_records(spark, tables_dir), picked, k)[0]
 
 
 def dashboard_anomalies(spark: SparkSession, tables_dir: str,

@@ -6,7 +6,7 @@ Run with ``spark-submit`` (or ``python -m loglens``)::
     python -m loglens reports  --parquet-dir A --report-out R --k 3
     python -m loglens dashboard --parquet-dir A --alerts-dir B --out D [--services s1,s2] [--k 3]
     python -m loglens export   --table T.parquet --landing-dir L
-    python -m loglens compact  --parquet-dir A [--out-dir A2]
+    python -m loglens compact  --parquet-dir A --out-dir A2
 
 Paths may use any scheme Spark can open.
 """
@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
 
     rep = sub.add_parser("reports", help="batch reports over the archive")
     rep.add_argument("--parquet-dir", required=True)
-    rep.add_argument("--report-out", required=True, help="folder, or 'none' to skip writing")
+    rep.add_argument("--report-out", required=True, help="folder, or 'none' to print the reports")
     rep.add_argument("--k", type=int, default=3)
 
     dash = sub.add_parser("dashboard", help="refresh the dashboard panels")
@@ -60,8 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     comp = sub.add_parser("compact", help="rewrite archive partitions into fewer files")
     comp.add_argument("--parquet-dir", required=True)
     comp.add_argument("--rows-per-file", type=int, default=1_000_000)
-    comp.add_argument("--out-dir", default=None,
-                      help="write the compacted archive here (required for a streamed archive)")
+    comp.add_argument("--out-dir", required=True, help="new folder for the compacted archive")
     return parser
 
 
@@ -85,12 +84,15 @@ def main(argv: list[str] | None = None) -> int:
             else:
                 run_monitor_until_interrupted(monitor, spark)
         elif args.command == "reports":
-            from loglens.plans.jobs import run_batch_reports
+            from loglens.plans.jobs import anomaly_report, preview_reports, run_batch_reports
             from loglens.sources.archive import scan_event_store
-            written = run_batch_reports(scan_event_store(spark, args.parquet_dir),
-                                        args.report_out, args.k)
-            for name, path in written.items():
-                print(f"{name}\t{path}")
+            events = scan_event_store(spark, args.parquet_dir)
+            if args.report_out.strip().lower() == "none":
+                preview_reports(events).orderBy("report", "position").show(1000, truncate=False)
+                anomaly_report(events, args.k).show(truncate=False)
+            else:
+                for name, path in run_batch_reports(events, args.report_out, args.k).items():
+                    print(f"{name}\t{path}")
         elif args.command == "dashboard":
             from loglens.plans.jobs import dashboard_panels, write_dashboard
             from loglens.sources.archive import load_table
@@ -106,7 +108,7 @@ def main(argv: list[str] | None = None) -> int:
             write_landing(spark.read.parquet(args.table), args.landing_dir, args.records_per_file)
         elif args.command == "compact":
             from loglens.sources.archive import compact_archive
-            print(compact_archive(spark, args.parquet_dir, args.rows_per_file, args.out_dir))
+            compact_archive(spark, args.parquet_dir, args.out_dir, args.rows_per_file)
     finally:
         if existing is None:
             spark.stop()

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,7 @@ from loglens.operators import anomaly as A
 from loglens.operators import summaries as S
 from loglens.operators.enrich import complete_feature_rows, service_filter
 from loglens.operators.windows import alert_feed
-from loglens.plans.anomalies import dashboard_features
+from loglens.plans.anomalies import dashboard_points
 from loglens.plans.tables import alert_log, enriched_records, log_records
 from loglens.schema import RECORD_FIELDS
 from loglens.session import fresh_dir
@@ -54,6 +54,37 @@ def run_batch_reports(events: DataFrame, report_out: str | None, k: int = 3) ->
     return _write_all({name: (df, single) for name, (df, single) in reports.items()}, report_out)
 
 
+def preview_reports(events: DataFrame) -> DataFrame:
+    """The three aggregate reports in one table, each report's rows numbered in its order.
+
+    Numbering needs a report in one task; they have a row per service, ten
+    rows, and a row per hour.
+    """
+    services, hosts, hours = S.service_summary(events), S.noisy_hosts(events), S.hourly_trend(events)
+    service = F.asc_nulls_first("service_name")
+    reports = (
+        ("q1_service_summary", services.withColumnRenamed("total_events", "events"),
+         [F.desc("error_rate"), service]),
+        ("q2_noisy_hosts", hosts,
+         [F.desc("errors"), F.desc("events"), F.asc_nulls_first("host"), service]),
+        ("q3_hourly_trend", hours, [F.asc_nulls_first("hour")]),
+    )
+    table = None
+    for name, report, order in reports:
+        position = F.row_number().over(Window.partitionBy(F.lit(name)).orderBy(*order))
+        numbered = report.select(F.lit(name).alias("report"), position.alias("position"), "*")
+        table = numbered if table is None else table.unionByName(numbered, allowMissingColumns=True)
+    return table.select("report", "position", "service_name", "host", "hour", "events", "errors",
+                        "avg_resp_ms", "p99_resp_ms", "error_rate")
+
+
+def report_preview_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Print the slowest anomalies and return the other reports; nothing is written."""
+    events = enriched_records(spark, tables_dir)
+    anomaly_report(events, k).show()
+    return preview_reports(events)
+
+
 def _write_all(reports: dict[str, tuple[DataFrame, bool]], out: str | None) -> dict[str, str]:
     """Write independent reports as concurrent Spark jobs.
 
@@ -107,6 +138,7 @@ class DashboardPanels:
     noisy_hosts: DataFrame
     minute_trend: DataFrame
     cluster_sizes: DataFrame
+    cluster_points: DataFrame
     anomalies: DataFrame
     alerts: DataFrame
 
@@ -122,25 +154,23 @@ def dashboard_panels(events: DataFrame, alerts: DataFrame,
     selection prunes archive partitions before any file is read.
     """
     chosen = service_filter(events, picked)
-    labelled, fit = A.kmeans_labels(dashboard_features(events, picked), k, A.best_of_n_seeds())
-    sizes = A.cluster_sizes(labelled) if fit is not None else labelled.select(
-        "cluster", F.lit(0).cast("long").alias("count")).where(F.lit(False))
+    points, fit = dashboard_points(events, picked, k)
     return DashboardPanels(
         services=S.distinct_services(events),
         kpis=S.global_kpis(chosen),
         service_table=S.service_summary_exact(chosen),
         noisy_hosts=S.noisy_hosts(chosen.where(F.col("host").isNotNull())),
         minute_trend=S.minute_trend_filled(chosen),
-        cluster_sizes=sizes,
-        anomalies=A.anomaly_rows(labelled.select("service_name", "log_level", "response_time_ms",
-                                                 "status_code_d", "cluster"), fit),
+        cluster_sizes=A.cluster_sizes(points),
+        cluster_points=points,
+        anomalies=A.anomaly_rows(points, fit),
         alerts=alert_feed(alerts),
     )
 
 
 def write_dashboard(panels: DashboardPanels, out_dir: str) -> dict[str, str]:
     """Materialize every panel as a snapshot a UI can load."""
-    unbounded = ("anomalies", "alerts", "minute_trend")
+    unbounded = ("cluster_points", "anomalies", "alerts", "minute_trend")
     return _write_all({name: (df, name not in unbounded) for name, df in panels.items()}, out_dir)
 
 

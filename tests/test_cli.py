@@ -2,13 +2,11 @@
 
 import os
 
-import pytest
-
 from loglens.plans.cli import main
 from tests.rows import EIGHT, records
 
 
-def test_command_line_jobs(spark, scratch):
+def test_command_line_jobs(spark, scratch, capsys):
     table = os.path.join(scratch, "logs.parquet")
     rows = EIGHT * 3 + [("junk", "pay", "ERROR", 2000.0, 503, "pay-02")]
     records(spark, rows).write.parquet(table)
@@ -30,9 +28,9 @@ def test_command_line_jobs(spark, scratch):
     kpis = spark.read.parquet(os.path.join(panels, "kpis")).first()
     assert kpis["total_events"] == 10
     compacted = os.path.join(scratch, "compacted")
-    with pytest.raises(ValueError):
-        main(["compact", "--parquet-dir", archive])
     assert main(["compact", "--parquet-dir", archive, "--out-dir", compacted]) == 0
     assert spark.read.parquet(compacted).count() == len(rows)
     assert spark.read.parquet(archive).count() == len(rows)
-    assert main(["reports", "--parquet-dir", archive, "--report-out", "none"]) == 0
+    assert main(["reports", "--parquet-dir", archive, "--report-out", "None"]) == 0
+    shown = capsys.readouterr().out
+    assert all(name in shown for name in ("q1_service_summary", "q2_noisy_hosts", "q3_hourly_trend", "cluster"))
