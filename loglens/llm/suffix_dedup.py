@@ -31,9 +31,11 @@ LENGTH = 50
 ANCHOR = 16
 WINDOW = LENGTH - ANCHOR + 1
 #: Bytes that are cut into stretches together.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 #: Bytes in one suffix array; more only when a single anchor has more.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
+#: Shards that a task works through one after the other, so that only one of them is unpacked.
+SHARDS_PER_TASK = 8
 #: Spans of at most so many documents are broadcast; more are joined by a shuffle.
 BROADCAST_DOCUMENTS = 500_000
 
@@ -267,17 +269,20 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays = [pa.array(ids, mask=ids == _NO_ID), pa.array(texts), pa.array(starts), pa.array(ends)]
         return pa.RecordBatch.from_arrays(arrays, ["doc_id", "fingerprint", "start", "end"])
 
-    kept: dict[int, list] = {}
+    kept: dict[int, list[tuple[bytes, bytes]]] = {}
     for batch in batches:
         for shard, copied, fields, data in zip(*(batch[x].to_pylist() for x in ("shard", "copied", "fields", "bytes")), strict=True):
-            found = _unpacked(fields)
             if copied:
+                found = _unpacked(fields)
                 yield spans(found["ids"], found["texts"], found["starts"], found["starts"] + found["sizes"])
             else:
-                kept.setdefault(shard, []).append((found, data))
-    for rows in kept.values():
-        columns = {name: np.concatenate([found[name] for found, _ in rows]) for name, _ in _FIELDS}
+                kept.setdefault(shard, []).append((fields, data))
+    while kept:
+        _, rows = kept.popitem()
+        unpacked = [_unpacked(fields) for fields, _ in rows]
+        columns = {name: np.concatenate([x[name] for x in unpacked]) for name, _ in _FIELDS}
         data = np.frombuffer(b"".join(zstandard.decompress(x) for _, x in rows), np.uint8)
+        del rows, unpacked
         sizes = columns["sizes"].astype(np.int64)
         starts = np.cumsum(sizes) - sizes
         places = starts + columns["anchors"]
@@ -356,9 +361,9 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     marked = docs.withColumn("fingerprint", F.xxhash64("text"))
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sent = marked.mapInArrow(_sent(shards), "shard int, copied boolean, fields binary, bytes binary")
-    spans = sent.repartition(shards, "shard").mapInArrow(_matched, "doc_id long, fingerprint long, start long, end long")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = marked.mapInArrow(_sent(tasks * SHARDS_PER_TASK), "shard int, copied boolean, fields binary, bytes binary")
+    spans = sent.repartition(tasks, "shard").mapInArrow(_matched, "doc_id long, fingerprint long, start long, end long")
     by_text = spans.groupBy("doc_id", "fingerprint").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     by_text = by_text.select(F.col("doc_id").alias("own_id"), F.col("fingerprint").alias("own_text"), "spans").transform(stored)
     if by_text.count() <= BROADCAST_DOCUMENTS:
