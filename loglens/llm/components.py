@@ -54,9 +54,12 @@ def _stars(links: DataFrame, larger: bool) -> DataFrame:
     return moved.filter("a != b").distinct()
 
 
-def _digest(links: DataFrame) -> tuple:
-    """Number of links and an order-free checksum; equal when a step changed nothing."""
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether each value is linked to one smaller value at most, which has no smaller one itself."""
+    ends = links.select(F.col("b").alias("node"), F.col("a").alias("low"), F.lit(False).alias("center"))
+    ends = ends.union(links.select("a", F.lit(None).cast("long"), F.lit(True)))
+    nodes = ends.groupBy("node").agg(F.min("low").alias("low"), F.max("low").alias("high"), F.max("center").alias("center"))
+    return nodes.filter("low < high or (low is not null and center)").agg(F.count("*")).first()[0] == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -64,16 +67,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two long columns ``a`` and ``b``; rows with a null or with equal ends are left
     out, repeated links do no harm. Each step links the neighbours of every value to the smallest
-    of them (larger and smaller neighbours in turn), which ends after a number of steps that grows
-    with the logarithm of the graph. Steps are checkpointed, so none repeats earlier work.
+    of them (larger and smaller neighbours in turn), until only stars around the smallest values are
+    left; the number of steps grows with the logarithm of the graph, and links that are stars already
+    need none. Steps are checkpointed, so none repeats earlier work.
     """
     links = links.filter("a != b").mapInArrow(_contract, LINKS).distinct().transform(stored)
-    state = _digest(links)
-    while state[0]:
+    while not _settled(links):
         links = _stars(_stars(links, larger=True), larger=False).transform(stored)
-        before, state = state, _digest(links)
-        if state == before:
-            break
     return links.select(F.col("b").alias("node"), F.col("a").alias("component")).union(
         links.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
     )

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components
-from loglens.llm.storing import stored
+from loglens.llm.storing import broadcast_if_small, stored
 from loglens.llm.textbytes import LOWER, RangeHasher, combine, find_words, mix, text_slices
 
 #: Probes that a large block is first matched with.
@@ -42,7 +42,7 @@ CHUNK_NGRAMS = 20_000
 #: Counters of the frequency sketch that orders n-grams; each task sends as many integers.
 SKETCH_SLOTS = 1 << 20
 SKETCH_ROW = 1 << 14
-#: A table of at most so many document ids is broadcast; a larger one is joined by a shuffle.
+#: A table of at most so many document ids or blocks is broadcast; a larger one is joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 #: The prefix is longer by one n-gram for so many of the set, and as many more must be shared.
 PREFIX_SHARE = 8
@@ -177,9 +177,11 @@ def _packed_prefixes(frequencies: Broadcast, width: int, percent: int, shards: i
             order = np.argsort(shard, kind="stable")
             edges = np.searchsorted(shard[order], np.arange(shards + 1))
             parts = [order[a:b] for a, b in zip(edges, edges[1:]) if b > a]
+            # The counts may go to any shard.
+            home = int(known[0]) % shards if len(known) else 0
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([int(shard[x[0]]) for x in parts] + [0], pa.int32()),
+                    pa.array([int(shard[x[0]]) for x in parts] + [home], pa.int32()),
                     pa.array([pack(grams[x].tobytes()) for x in parts] + [None], pa.binary()),
                     pa.array([pack(marks[x].tobytes()) for x in parts] + [known.tobytes()], pa.binary()),
                     pa.array([None] * len(parts) + [counts], pa.list_(pa.int64())),
@@ -190,30 +192,63 @@ def _packed_prefixes(frequencies: Broadcast, width: int, percent: int, shards: i
     return packed
 
 
-def _shared_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each set the number of its prefix n-grams in this shard that another set has, too."""
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Marks in order, each with the sum of its counts."""
+    marks, places = np.unique(np.concatenate([x for x, _ in parts]), return_inverse=True)
+    sums = np.zeros(len(marks), dtype=np.int64)
+    np.add.at(sums, places, np.concatenate([x for _, x in parts]))
+    return marks, sums
 
-    def counted(marks: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(marks), pa.array(counts, pa.int64())], ["mark", "shared"])
 
-    kept: dict[int, list[tuple[bytes, bytes]]] = {}
-    for batch in batches:
-        for shard, grams, marks, counts in zip(*(batch[x].to_pylist() for x in batch.schema.names), strict=True):
-            if grams is None:
-                yield counted(np.frombuffer(marks, np.int64), np.array(counts, np.int64))
-            else:
-                kept.setdefault(shard, []).append((grams, marks))
-    for rows in kept.values():
-        grams, marks = (np.frombuffer(b"".join(zstandard.decompress(x[k]) for x in rows), np.int64) for k in (0, 1))
-        order = np.lexsort((marks, grams))
-        grams, marks = grams[order], marks[order]
-        new = np.concatenate([[True], (grams[1:] != grams[:-1]) | (marks[1:] != marks[:-1])])
-        grams, marks = grams[new], marks[new]
-        starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
-        sizes = np.diff(np.append(starts, len(grams)))
-        several = np.logical_or.reduceat(marks == _SEVERAL, starts)
-        shared = np.repeat((sizes > 1) | several, sizes) & (marks != _SEVERAL)
-        yield counted(*np.unique(marks[shared], return_counts=True))
+def _shared_counts(shards: int) -> Callable:
+    def shared_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each set the number of its prefix n-grams here that another set has, packed by the shard that adds them up."""
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        kept: dict[int, list[tuple[bytes, bytes]]] = {}
+        for batch in batches:
+            for shard, grams, marks, counts in zip(*(batch[x].to_pylist() for x in batch.schema.names), strict=True):
+                if grams is None:
+                    found.append((np.frombuffer(marks, np.int64), np.array(counts, np.int64)))
+                else:
+                    kept.setdefault(shard, []).append((grams, marks))
+        while kept:
+            _, rows = kept.popitem()
+            grams, marks = (np.frombuffer(b"".join(zstandard.decompress(x[k]) for x in rows), np.int64) for k in (0, 1))
+            order = np.lexsort((marks, grams))
+            grams, marks = grams[order], marks[order]
+            new = np.concatenate([[True], (grams[1:] != grams[:-1]) | (marks[1:] != marks[:-1])])
+            grams, marks = grams[new], marks[new]
+            starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+            sizes = np.diff(np.append(starts, len(grams)))
+            several = np.logical_or.reduceat(marks == _SEVERAL, starts)
+            shared = np.repeat((sizes > 1) | several, sizes) & (marks != _SEVERAL)
+            found.append(np.unique(marks[shared], return_counts=True))
+        if found:
+            marks, counts = _summed(found)
+            target = marks % shards
+            order = np.argsort(target, kind="stable")
+            edges = np.searchsorted(target[order], np.arange(shards + 1))
+            parts = [order[a:b] for a, b in zip(edges, edges[1:]) if b > a]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([int(target[x[0]]) for x in parts], pa.int32()),
+                    pa.array([marks[x].tobytes() for x in parts], pa.binary()),
+                    pa.array([counts[x].tobytes() for x in parts], pa.binary()),
+                ],
+                ["shard", "marks", "counts"],
+            )
+
+    return shared_counts
+
+
+def _total_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = [
+        (np.frombuffer(marks, np.int64), np.frombuffer(counts, np.int64))
+        for batch in batches
+        for marks, counts in zip(batch["marks"].to_pylist(), batch["counts"].to_pylist(), strict=True)
+    ]
+    if found:
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in _summed(found)], ["mark", "shared"])
 
 
 def _sets(width: int) -> Callable:
@@ -315,20 +350,20 @@ def _match(percent: int) -> Callable:
     return match
 
 
-def _matched(members: DataFrame, probes: DataFrame, percent: int) -> DataFrame:
-    """Match all members of each block with all of its probes, chunk by chunk.
+def _matched(members: DataFrame, percent: int) -> DataFrame:
+    """Match all members of each block with those that are its probes, chunk by chunk.
 
-    Both tables have ``block, node, known, n, grams``; rows that share ``known`` are connected
+    The table has ``block, node, known, n, grams, probe``; rows that share ``known`` are connected
     already.
     """
-    sizes = members.groupBy("block").agg(F.ceil(F.sum(F.size("grams")) / CHUNK_NGRAMS).cast("int").alias("rows")).join(
-        probes.groupBy("block").agg(F.ceil(F.sum(F.size("grams")) / CHUNK_NGRAMS).cast("int").alias("columns")), "block"
-    )
-    chunk = lambda count: F.pmod(F.xxhash64("node"), F.col(count))
+    chunks = lambda size: F.ceil(F.sum(size) / CHUNK_NGRAMS).cast("int")
+    sizes = members.groupBy("block").agg(chunks(F.size("grams")).alias("rows"), chunks(F.when(F.col("probe"), F.size("grams"))).alias("columns"))
+    sized = members.join(broadcast_if_small(sizes.filter("columns > 0"), BROADCAST_IDS), "block")
+    chunk = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     columns = ["block", "node", "known", "n", "grams"]
-    left = members.join(sizes, "block").select(*columns, F.lit(False).alias("probe"), chunk("rows").cast("int").alias("i"), every("columns").alias("j"))
-    right = probes.join(sizes, "block").select(*columns, F.lit(True).alias("probe"), every("rows").alias("i"), chunk("columns").cast("int").alias("j"))
+    left = sized.select(*columns, F.lit(False).alias("probe"), chunk("rows").alias("i"), every("columns").alias("j"))
+    right = sized.filter("probe").select(*columns, "probe", every("rows").alias("i"), chunk("columns").alias("j"))
     return left.union(right).groupBy("block", "i", "j").applyInArrow(_match(percent), "a long, b long")
 
 
@@ -339,12 +374,13 @@ def _stars(entries: DataFrame) -> DataFrame:
 
 
 def _candidate_blocks(classes: DataFrame, docs: DataFrame, frequencies: Broadcast, width: int, percent: int) -> DataFrame:
-    """Classes that may have a similar one: ``block, node, n, grams``, with the n-grams that others share."""
+    """Classes that may have a similar one: ``block, members, node, n, grams``, with the n-grams that others share."""
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = docs.select("text").mapInArrow(
         _packed_prefixes(frequencies, width, percent, shards), "shard int, grams binary, marks binary, counts array<long>"
     )
-    counts = packed.repartition(shards, "shard").mapInArrow(_shared_counts, "mark long, shared long").groupBy("mark").agg(F.sum("shared").alias("shared"))
+    counts = packed.repartition(shards, "shard").mapInArrow(_shared_counts(shards), "shard int, marks binary, counts binary")
+    counts = counts.repartition(shards, "shard").mapInArrow(_total_counts, "mark long, shared long")
     # The smallest similar set has ceil(n * percent / 100) n-grams, and a prefix that is longer by its own eighth.
     needed = F.floor(F.ceil(F.col("n") * percent / 100) / PREFIX_SHARE) + 1
     wanted = classes.join(counts, "mark").filter(F.col("shared") >= needed).drop("shared", "mark").transform(stored)
@@ -362,8 +398,10 @@ def _candidate_blocks(classes: DataFrame, docs: DataFrame, frequencies: Broadcas
     ordered = ordered.withColumn("first", F.size("shared") + 1 - F.ceil(F.col("n") * percent / 100)).filter("first > 0")
     ordered = ordered.select("node", "n", F.col("shared.gram").alias("grams"), F.col("first").cast("int").alias("first")).transform(stored)
     stars = _stars(ordered.select("node", F.explode(F.slice("grams", F.lit(1), F.col("first"))).alias("gram")))
-    blocks = connected_components(stars)
-    return ordered.drop("first").join(blocks.withColumnRenamed("component", "block"), "node")
+    blocks = connected_components(stars).withColumnRenamed("component", "block")
+    sizes = broadcast_if_small(blocks.groupBy("block").agg(F.count("*").alias("members")), BROADCAST_IDS)
+    # Only the ids move when they are few; the sets stay where they are.
+    return ordered.drop("first").join(broadcast_if_small(blocks.join(sizes, "block"), BROADCAST_IDS), "node")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -388,20 +426,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         .withColumn("node", F.monotonically_increasing_id())
         .transform(stored)
     )
-    blocked = _candidate_blocks(classes, docs, frequencies, width, percent).transform(stored)
-    sizes = blocked.groupBy("block").agg(F.count("*").alias("members"))
-    members = blocked.join(sizes, "block").withColumn("known", F.col("node"))
+    members = _candidate_blocks(classes, docs, frequencies, width, percent).transform(stored)
     # A block of up to PROBES classes is compared in full; of a larger one about as many are probes.
     drawn = F.pmod(F.xxhash64("node", F.lit(7)), F.lit(1_000_000)) * F.col("members") < F.lit(1_000_000 * PROBES)
-    links = _matched(members, members.filter(drawn), percent).transform(stored)
+    links = _matched(members.withColumn("known", F.col("node")).withColumn("probe", drawn), percent).transform(stored)
     large = members.filter(F.col("members") > PROBES)
     if not large.isEmpty():
         groups = connected_components(links)
-        known = large.drop("known").join(groups, "node", "left").withColumn("known", F.coalesce("component", "node")).drop("component")
+        known = large.select("block", "node").join(groups, "node", "left").withColumn("known", F.coalesce("component", "node")).transform(stored)
         counted = known.groupBy("block", "known").agg(F.count("*").alias("size"))
         largest = counted.groupBy("block").agg(F.max_by("known", F.struct("size", "known")).alias("largest"))
-        known = known.join(largest, "block").transform(stored)
-        links = links.union(_matched(known, known.filter("known != largest"), percent))
+        known = known.join(broadcast_if_small(largest, BROADCAST_IDS), "block").select("node", "known", (F.col("known") != F.col("largest")).alias("probe"))
+        known = members.join(broadcast_if_small(known, BROADCAST_IDS), "node")
+        links = groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(_matched(known, percent))
 
     joined = classes.select("node", "digest", "first_id").join(connected_components(links), "node", "left")
     joined = joined.withColumn("component", F.coalesce("component", "node"))

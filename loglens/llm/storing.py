@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loglens.session import work_root
 
@@ -11,3 +12,9 @@ def stored(rows: DataFrame) -> DataFrame:
     """The rows written to the shared checkpoint folder and read from there, so no executor is missed."""
     work_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Stored rows, marked for a broadcast when there are at most ``most_rows``; else joins shuffle."""
+    rows = stored(rows)
+    return F.broadcast(rows) if rows.count() <= most_rows else rows
