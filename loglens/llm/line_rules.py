@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from loglens.llm.storing import stored
 from loglens.llm.textbytes import LOWER, SPACE, RangeHasher, TextSlice, Words, combine, find_lines, find_words, mix, text_slices
 
-#: A line is boilerplate when more documents of its host than this hold it, in number and in share.
+#: A line is boilerplate when more documents of its host than this hold it, however large the host is.
 MOST_DOCUMENTS = 20
-MOST_SHARE = 0.01
 #: A document is depleted when less than this share of its words is left.
 LEAST_LEFT = 0.3
 LEAST_WORDS = 20
@@ -132,9 +131,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     measured = docs.select("doc_id", "text", F.col("source").cast("string").alias("source")).mapInArrow(_measured, schema)
     measured = measured.withColumn("row", F.monotonically_increasing_id()).withColumn("host", F.xxhash64(F.col("host").isNull(), "host")).transform(stored)
     lines = measured.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("line")).select("row", "host", "line.*")
-    hosts = measured.groupBy("host").agg(F.count("*").alias("host_documents"))
-    common = lines.groupBy("host", "lines").agg(F.count("*").alias("documents")).filter(F.col("documents") > MOST_DOCUMENTS)
-    common = common.join(hosts, "host").filter(F.col("documents") > MOST_SHARE * F.col("host_documents")).select("host", "lines")
+    common = lines.groupBy("host", "lines").agg(F.count("*").alias("documents")).filter(F.col("documents") > MOST_DOCUMENTS).select("host", "lines")
     removed = lines.join(common, ["host", "lines"]).groupBy("row").agg(F.sum("line_words").alias("n_removed_words"))
     left = F.col("n_words") - F.col("n_removed_words")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))

@@ -93,6 +93,16 @@ def test_boilerplate_lines_deplete_a_document(spark):
     assert [k for k, r in got.items() if not r["kept"]] == [0]
 
 
+def test_boilerplate_is_found_in_a_host_of_any_size(spark):
+    # Lines count as equal when only their digits differ, so these words have none.
+    letters = str.maketrans("0123456789", "abcdefghij")
+    line = lambda seed: " ".join(prose(seed, 40)).translate(letters)
+    ends = {3 * k: line(999) for k in range(21)} | {3 * k: line(998) for k in range(21, 41)}
+    texts = {3 * k: f"{' '.join(line(k).split()[:10])}\n{ends.get(3 * k, line(10_000 + k))}" for k in range(6000)}
+    got = line_rules.judge_quality(documents(spark, texts)).filter("n_removed_words > 0").collect()
+    assert {(r["doc_id"], r["n_removed_words"], r["kept"]) for r in got} == {(3 * k, 40, False) for k in range(21)}
+
+
 def test_clashing_columns_are_left_alone(spark):
     docs = documents(spark, {1: "a@b.cd", 2: "x"}).withColumns({"row": F.lit(1), "spans": F.lit("s"), "score": F.lit(2)})
     assert pii.mask_personal_data(docs).columns == docs.columns
