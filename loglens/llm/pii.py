@@ -51,6 +51,9 @@ class Kind:
     ``needs`` is a short text without which a document cannot hold the kind. A span counts when
     ``check`` holds and its score, ``score`` plus ``boost`` when one of the ``context`` words is
     near, reaches the threshold.
+
+    With ``whole``, ``pattern`` only finds where a span may start, and ``whole`` is matched from
+    there. A start that leads to nothing then never hides a span behind it.
     """
 
     name: str
@@ -60,6 +63,42 @@ class Kind:
     score: float = 1.0
     boost: float = 0.0
     context: tuple[str, ...] = ()
+    whole: str | None = None
+
+
+#: Length of an international bank account number by the country it starts with.
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Accounts in groups of four; those of countries without a known length take all groups that follow."""
+    kinds = []
+    for length, countries in ACCOUNT_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        end = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        kinds.append(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{end}")
+    known = "|".join(ACCOUNT_LENGTHS.values()).replace(" ", "|")
+    kinds.append(rf"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}+(?:\x20?[A-Z0-9]{{1,3}})?")
+    return rf"^(?:{'|'.join(kinds)})\b"
 
 
 #: In order of output. The first four always count when their check holds.
@@ -73,7 +112,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ip_parts, needs="."),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", lambda text: _digit_count(13, 19)(text) & luhn(text)),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _digit_count(9, 15), needs="+"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?\b", mod_97, score=0.9),
+    Kind("iban", r"\b[A-Z]{2}(?=[0-9]{2}(?:\x20?[A-Z0-9]{4}){2})", mod_97, score=0.9, whole=_account_pattern()),
     Kind(
         "ssn",
         r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
@@ -85,6 +124,22 @@ KINDS = (
     ),
 )
 THRESHOLD = 0.5
+#: No span of a kind with ``whole`` is longer.
+MOST_WHOLE_CHARS = 50
+
+
+def _completed(kind: Kind, text: Column, starts: Column) -> Column:
+    """Spans that begin at the given ones and reach as far as ``whole`` does; empty where it doesn't match."""
+    found = lambda x: F.regexp_extract(F.substr(text, x["start"] + 1, F.lit(MOST_WHOLE_CHARS)), kind.whole, 0)
+    texts = F.transform(starts, lambda x: F.struct(x["start"].alias("start"), found(x).alias("text")))
+    return F.transform(texts, lambda x: F.struct(x["start"].alias("start"), (x["start"] + F.length(x["text"])).alias("end"), x["text"].alias("text")))
+
+
+def _without_overlaps(spans: Column) -> Column:
+    """Spans in order, without those that begin inside one that is kept."""
+    none = F.filter(spans, lambda x: F.lit(False))
+    reached = lambda kept: F.coalesce(F.array_max(F.transform(kept, lambda x: x["end"])), F.lit(0))
+    return F.aggregate(spans, none, lambda kept, x: F.when(x["start"] < reached(kept), kept).otherwise(F.concat(kept, F.array(x))))
 
 
 def _spans(kind: Kind) -> Column:
@@ -106,7 +161,11 @@ def _spans(kind: Kind) -> Column:
         .alias("spans"),
     )
     placed = F.aggregate(sizes, start, step, lambda state: state["spans"])
+    if kind.whole:
+        placed = _completed(kind, text, placed)
     confirmed = F.filter(placed, lambda x: kind.check(x["text"]) & (_score(kind, text, x) >= THRESHOLD))
+    if kind.whole:
+        confirmed = _without_overlaps(confirmed)
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
     named = F.transform(confirmed, lambda x: F.struct(F.lit(kind.name).alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     may_match = text.contains(kind.needs) if kind.needs else F.lit(True)

@@ -49,6 +49,16 @@ def test_masking_leaves_the_rest_of_a_text(spark):
     assert got[4]["text"] == PRIVATE[4] and got[5]["text"] is None
 
 
+def test_accounts_end_where_their_country_says(spark):
+    # Made up from the published examples of account numbers: none is anybody's.
+    accounts = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    texts = {k: f"é {x} BIC GKCCBEBB" for k, x in enumerate(accounts)} | {10 + k: f"{x} 2024-01-02" for k, x in enumerate(accounts)}
+    texts |= {20: " ".join(accounts), 21: f"AT12 3456 {accounts[0]} 1234", 22: "BE68 5390 0754 7035 BIC", 23: accounts[0] + "BIC"}
+    got = {r["doc_id"]: r["text"] for r in pii.mask_personal_data(documents(spark, texts)).collect()}
+    want = {k: "é <iban> BIC GKCCBEBB" for k in range(5)} | {10 + k: "<iban> 2024-01-02" for k in range(5)}
+    assert got == want | {20: " ".join(["<iban>"] * 5), 21: "AT12 3456 <iban> 1234", 22: texts[22], 23: texts[23]}
+
+
 def test_leaks_are_found_when_three_quarters_are_left(spark):
     items = {k: prose(1000 + k, 30 + k, 5000) for k in range(8)}
     texts = {k: " ".join(prose(k, 100, 5000) + items[k] + prose(k + 50, 50, 5000)) for k in range(4)}
