@@ -81,6 +81,20 @@ def test_licences_by_phrase_and_passage(spark):
     assert {got[k][5] for k in (3, 4, 5, 6)} == {""}
 
 
+def test_any_part_of_a_licence_gives_its_label(spark):
+    texts = {
+        "mit": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.\nTHE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND",
+        "bsd": "ARE DISCLAIMED. IN NO EVENT SHALL THE REGENTS OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS",
+        "apache": "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of",
+        "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above",
+        "lgpl": license_scan.TEMPLATES[-1][1],
+        "gpl": " ".join(text for label, text in license_scan.TEMPLATES if label == "gpl").replace("gnu", "GNU"),
+    }
+    got = {r["doc_id"]: r["labels"] for r in license_scan.scan_licences(documents(spark, dict(enumerate(texts.values())))).collect()}
+    assert [got[k] for k in range(len(texts))] == list(texts)
+
+
 def test_line_rules_match_plain_counts(spark):
     texts = near_copies() | {300: "a b\n a b\na b\n\n\n", 301: "# <>|\r\n" * 40, 302: "a b c d e f g h i a b c d e f g h"}
     got = {r["doc_id"]: r for r in line_rules.judge_quality(documents(spark, texts)).collect()}
