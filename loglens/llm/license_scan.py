@@ -133,15 +133,19 @@ def _plain_words(text: str) -> list[str]:
 
 
 def _whole_texts() -> list[tuple[str, str]]:
-    """Label and text of every file in ``licences``; the label is the name without its version."""
+    """Name and text of every file in ``licences``."""
     found = sorted((x for x in (files("loglens.llm") / "licences").iterdir() if x.name.endswith(".txt")), key=lambda x: x.name)
-    return [(x.name.removesuffix(".txt").split("-")[0], x.read_text("utf-8")) for x in found]
+    return [(x.name.removesuffix(".txt"), x.read_text("utf-8")) for x in found]
 
 
 class LicenceScanner:
     def __init__(self):
-        templates = [*TEMPLATES, *_whole_texts()]
-        self.labels = [*PHRASES.values(), *(label for label, _ in templates)]
+        whole = _whole_texts()
+        templates = [*TEMPLATES, *whole]
+        #: A notice is named by its label and place in ``TEMPLATES``, a whole text by its file.
+        self.names = [*PHRASES, *(f"{label}-notice-{k}" for k, (label, _) in enumerate(TEMPLATES)), *(name for name, _ in whole)]
+        # The label of a whole text is its name without the version.
+        self.labels = [*PHRASES.values(), *(label for label, _ in TEMPLATES), *(name.split("-")[0] for name, _ in whole)]
         split = [_plain_words(text) for text in (*PHRASES, *(text for _, text in templates))]
         vocabulary = sorted({word for text in split for word in text})
         number = {word: k for k, word in enumerate(vocabulary)}
@@ -266,11 +270,11 @@ def _scanned() -> Callable:
                     more = {scanner.labels[template] for template, _, _ in passages}
                     score = max(0.5 * bool(places), share)
                     at = [start for start, _ in places]
-                    rows.append((int(words.bounds[row + 1]) - first, len(places), min(at, default=None), max(at, default=None), ",".join(sorted(base)), ",".join(sorted(base | more)), float(score)))
+                    rows.append((int(words.bounds[row + 1]) - first, len(places), min(at, default=None), max(at, default=None), ",".join(sorted(base)), ",".join(sorted(base | more)), float(score), ",".join(f"{scanner.names[k]}:{start}:{end}" for k, start, end in passages)))
             if rows:
-                types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
+                types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), pa.string()]
                 arrays = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), types, strict=True)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], *arrays], ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], *arrays], ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "passages"])
 
     return scanned
 
@@ -279,16 +283,17 @@ PHRASE_LABELS = list(PHRASES.values())
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score``.
+    """One row per document: ``doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score, passages``.
 
     Words are runs of letters, digits and non-ASCII characters, A-Z as a-z. ``n_base`` counts the
     places of the short phrases, ``first_word`` and ``last_word`` are their smallest and largest
     start, counted from 0. ``labels`` adds the licences of which the text has a passage: at least half
     of a notice, or 20 words of a longer text. ``score`` is the largest covered share, with 40 words
-    of a longer text as the whole, and at least one half when a phrase was found.
+    of a longer text as the whole, and at least one half when a phrase was found. ``passages`` lists
+    ``template:start:end`` for each passage in order of start, in words from 0, end exclusive.
 
     Null and empty texts have no words and no labels (empty text). Repeated rows and null ids are
     kept. Columns other than ``doc_id`` and ``text`` are not read.
     """
-    columns = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
+    columns = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, passages string"
     return docs.select("doc_id", "text").mapInArrow(_scanned(), columns)

@@ -95,6 +95,17 @@ def test_any_part_of_a_licence_gives_its_label(spark):
     assert [got[k] for k in range(len(texts))] == list(texts)
 
 
+def test_licence_passages_count_every_template_word_once(spark):
+    notice = license_scan.TEMPLATES[3][1]
+    texts = {1: " ".join(["fitness for a particular purpose"] * 3), 2: f"one two {notice} three {license_scan.TEMPLATES[5][1]}"}
+    got = {r["doc_id"]: r for r in license_scan.scan_licences(documents(spark, texts)).collect()}
+    assert (got[1]["labels"], got[1]["passages"]) == ("", "") and got[1]["score"] < 0.5
+    end = 2 + len(notice.split())
+    assert got[2]["labels"] == "cc-by,mit"
+    spans = [x.split(":") for x in got[2]["passages"].split(",")]
+    assert [(name.split("-")[0], int(a), int(b)) for name, a, b in spans] == [("mit", 2, end), ("cc", end + 1, end + 14)]
+
+
 def test_line_rules_match_plain_counts(spark):
     texts = near_copies() | {300: "a b\n a b\na b\n\n\n", 301: "# <>|\r\n" * 40, 302: "a b c d e f g h i a b c d e f g h"}
     got = {r["doc_id"]: r for r in line_rules.judge_quality(documents(spark, texts)).collect()}
