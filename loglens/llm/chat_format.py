@@ -97,10 +97,10 @@ def format_chats(conversations: DataFrame, template: ChatTemplate | None = None)
 
 
 def read_chats(formatted: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
-    """Read ``format_chats``' output back: ``conv_id, turns, learned``.
+    """Read ``format_chats``' output back: ``conv_id, valid, turns, learned, formatted_chars``.
 
     ``turns`` (role, text) come from the formatted text alone, ``learned`` from the segments under
-    the loss mask; both are unescaped.
+    the loss mask; both are unescaped. ``valid`` is carried through.
     """
     template = template or ChatTemplate()
 
@@ -113,6 +113,7 @@ def read_chats(formatted: DataFrame, template: ChatTemplate | None = None) -> Da
     learned = F.transform(F.filter("segments", lambda x: x["loss"]), lambda x: template.unescape(x["text"]))
     return formatted.select(
         "conv_id",
+        "valid",
         F.transform(F.slice(parts, F.lit(2), F.size(parts)), turn).alias("turns"),
         learned.alias("learned"),
         F.length("formatted").cast("long").alias("formatted_chars"),
@@ -120,7 +121,7 @@ def read_chats(formatted: DataFrame, template: ChatTemplate | None = None) -> Da
 
 
 def chat_digests(conversations: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
-    """Sizes and digests of every conversation as read back from its formatted form."""
+    """Sizes and digests of every conversation as read back from its formatted form, and whether its turns are in order."""
     read = read_chats(format_chats(conversations, template), template)
     lines = F.array_join(F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n"))), "")
     learned = F.array_join("learned", "")
@@ -131,4 +132,5 @@ def chat_digests(conversations: DataFrame, template: ChatTemplate | None = None)
         F.length(learned).cast("long").alias("loss_chars"),
         F.sha2(learned.cast("binary"), 256).alias("loss_sha256"),
         "formatted_chars",
+        "valid",
     )

@@ -47,6 +47,7 @@ def test_chats_are_read_back_with_control_strings(spark):
     got = {r["conv_id"]: [tuple(x) for x in r["turns"]] for r in chat_format.read_chats(formatted).collect()}
     assert got == {1: [("user", rows[1][3]), ("assistant", rows[0][3])], 2: [("", ""), ("a<s>\n", "x\ny")], None: [("user", "q")], 3: [("user", "q")] * 2}
     assert {r["conv_id"]: r["learned"] for r in chat_format.read_chats(formatted).collect()}[1] == [rows[0][3]]
+    assert {r["conv_id"]: r["valid"] for r in chat_format.chat_digests(chats).collect()} == {1: True, 2: False, 3: False, None: False}
 
 
 def test_folding_and_exceptions():
