@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from loglens.llm.components import connected_components
 from loglens.llm.ngram_join import near_duplicates
 from loglens.llm.suffix_dedup import repeated_report, suffix_array
@@ -46,6 +47,14 @@ def test_near_duplicates_keep_missing_ids_and_repeated_rows(spark):
     assert near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    text, other = " ".join(map(str, range(30))), " ".join(map(str, range(100, 130)))
+    rows = [(None, text), (4, text), (4, text), (9, text), (None, other), (None, "alone here"), (7, "one more"), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(4, text), *rows[4:]], key=str)
+
+
 def test_suffix_array_sorts_all_suffixes():
     rng = random.Random(2)
     for _ in range(200):
