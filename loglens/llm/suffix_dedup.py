@@ -9,8 +9,9 @@ A byte string of ``LENGTH`` bytes that also starts in a document with a smaller
 2. A shard drops the anchors that only one document has, and builds a suffix array over the others'
    stretches by induced sorting: suffixes are classified, those that begin a falling-to-rising turn
    are sorted by names that are paired until they differ, and all others are induced from them.
-3. Common prefixes with the preceding suffix, kept in text order, tell which strings are equal; the
-   smallest id among them keeps its copy.
+3. Equal strings are neighbours in the suffix array. A 64-bit hash of each suffix's first ``LENGTH``
+   bytes, compared with that of the preceding suffix, tells them apart; the smallest id among equal
+   ones keeps its copy.
 """
 
 from __future__ import annotations
