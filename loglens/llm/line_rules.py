@@ -66,8 +66,8 @@ def _words_in_repeats(words: Words, hashes: np.ndarray, rows: np.ndarray) -> np.
     return np.cumsum(covered[:-1]) > 0
 
 
-def _measure(part: TextSlice) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
-    """Counts of every row, and its distinct lines as hashes and words."""
+def _measure(part: TextSlice) -> list[np.ndarray]:
+    """Counts of every row."""
     data, offsets = part.data, part.offsets
     words = find_words(data, offsets)
     rows = np.repeat(np.arange(part.rows), np.diff(words.bounds))
@@ -79,41 +79,82 @@ def _measure(part: TextSlice) -> tuple[list[np.ndarray], list[np.ndarray], list[
     line_rows = np.repeat(np.arange(part.rows), np.diff(lines.bounds))
     line_words = np.searchsorted(words.starts, lines.ends) - np.searchsorted(words.starts, lines.starts)
     real = line_words > 0
-    starts, ends, line_rows, line_words = lines.starts[real], lines.ends[real], line_rows[real], line_words[real]
+    starts, ends, line_rows = lines.starts[real], lines.ends[real], line_rows[real]
     copies = _later_copies(line_rows, RangeHasher(data).hash(starts, ends))
     bounds = np.searchsorted(line_rows, np.arange(part.rows + 1))
     counts += [_sums(copies, bounds), _sums(_words_in_repeats(words, hashes, rows), words.bounds)]
+    return counts
 
-    normal = RangeHasher(_NORMAL[data]).hash(words.starts, words.ends)
-    position = np.arange(len(normal), dtype=np.uint64)
-    first = np.searchsorted(words.starts, starts)
+
+def _line_hashes(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every normalised line, whether it has words, and for each row the range of its lines."""
+    words, lines = find_words(part.data, part.offsets), find_lines(part.data, part.offsets)
+    normal = RangeHasher(_NORMAL[part.data]).hash(words.starts, words.ends)
+    first, last = np.searchsorted(words.starts, lines.starts), np.searchsorted(words.starts, lines.ends)
     # Sum of word hashes, each turned by its place in the line.
-    place = position - np.repeat(first, line_words).astype(np.uint64)
+    place = np.arange(len(normal), dtype=np.uint64) - np.repeat(first, last - first).astype(np.uint64)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(normal + place * np.uint64(0x9E3779B97F4A7C15)))])
-    line_hashes = sums[first + line_words] - sums[first]
-    hashes_by_row, words_by_row = [], []
-    for row in range(part.rows):
-        own, places = np.unique(line_hashes[bounds[row] : bounds[row + 1]], return_inverse=True)
-        hashes_by_row.append(own.view(np.int64))
-        words_by_row.append(np.bincount(places, line_words[bounds[row] : bounds[row + 1]], len(own)).astype(np.int64))
-    return counts, hashes_by_row, words_by_row
+    return (sums[last] - sums[first]).view(np.int64), last > first, lines.bounds
 
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, lines, words = [], [], []
         for part in text_slices(batch["text"]):
-            own, hashes, sizes = _measure(part)
-            counts.append(np.stack(own))
-            lines += hashes
-            words += sizes
+            hashes, real, bounds = _line_hashes(part)
+            own = [np.unique(hashes[a:b][real[a:b]]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            rows = pa.array(np.repeat(np.arange(part.first, part.first + part.rows), [len(x) for x in own]))
+            yield pa.RecordBatch.from_arrays([batch["document"].take(rows), batch["host"].take(rows), pa.array(np.concatenate(own))], ["document", "host", "line"])
+
+
+def _cut(texts: pa.Array, common: pa.Array) -> pa.Array:
+    """Texts without the lines whose hashes are listed."""
+    found = texts.to_pylist()
+    listed = common.is_valid().to_numpy(zero_copy_only=False)
+    for part in text_slices(texts):
+        rows = np.flatnonzero(listed[part.first : part.first + part.rows])
+        if len(rows):
+            hashes, real, bounds = _line_hashes(part)
+            for row in rows:
+                a, b = bounds[row], bounds[row + 1]
+                gone = real[a:b] & np.isin(hashes[a:b], common[part.first + int(row)].values.to_numpy())
+                lines = (found[part.first + row] or "").split("\n")
+                found[part.first + row] = "\n".join(x for x, out in zip(lines, gone, strict=True) if not out)
+    return pa.array(found, pa.string())
+
+
+def _with_common_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with the column ``_common``: hashes of the common lines in the text, or null."""
+    host = F.xxhash64(F.col("source").isNull(), F.col("source").cast("string"))
+    # Documents that share this value have the same lines, so they may share the list.
+    docs = docs.withColumn("_document", F.xxhash64("doc_id", host, "text"))
+    lines = docs.select(F.col("_document").alias("document"), host.alias("host"), "text").mapInArrow(_distinct_lines, "document long, host long, line long").transform(stored)
+    common = lines.groupBy("host", "line").agg(F.count("*").alias("documents")).filter(F.col("documents") > MOST_DOCUMENTS).select("host", "line")
+    listed = lines.join(common, ["host", "line"]).groupBy(F.col("document").alias("_document")).agg(F.collect_set("line").alias("_common"))
+    return docs.join(listed, "_document", "left").drop("_document")
+
+
+def remove_common_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` without the lines that more than ``MOST_DOCUMENTS`` documents of the same ``source`` hold.
+
+    ``n_chars`` is set to the new length where lines were removed. Other columns and texts stay as they are.
+    """
+    cut = F.arrow_udf(_cut, "string")
+    found = _with_common_lines(docs)
+    found = found.withColumn("text", F.when(F.col("_common").isNotNull(), cut("text", "_common")).otherwise(F.col("text")))
+    return found.withColumn("n_chars", F.when(F.col("_common").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+
+
+def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = [np.stack(_measure(part)) for part in text_slices(batch["text"])]
         if counts:
-            arrays = [batch["doc_id"], batch["source"], *map(pa.array, np.concatenate(counts, axis=1).astype(np.int64))]
-            arrays += [pa.array(lines, pa.list_(pa.int64())), pa.array(words, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "host", *_COUNTS, "lines", "line_words"])
+            left = [np.diff(find_words(part.data, part.offsets).bounds) for part in text_slices(_cut(batch["text"], batch["_common"]))]
+            counts = np.concatenate(counts, axis=1).astype(np.int64)
+            removed = counts[0] - np.concatenate(left)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, counts), pa.array(removed)], ["doc_id", *_COUNTS, "n_removed_words"])
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -127,14 +168,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     words and fail. Repeated rows count as documents of their own and each get a result. Other
     columns are not read.
     """
-    schema = "doc_id long, host string, " + ", ".join(f"{x} long" for x in _COUNTS) + ", lines array<long>, line_words array<long>"
-    measured = docs.select("doc_id", "text", F.col("source").cast("string").alias("source")).mapInArrow(_measured, schema)
-    measured = measured.withColumn("row", F.monotonically_increasing_id()).withColumn("host", F.xxhash64(F.col("host").isNull(), "host")).transform(stored)
-    lines = measured.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("line")).select("row", "host", "line.*")
-    common = lines.groupBy("host", "lines").agg(F.count("*").alias("documents")).filter(F.col("documents") > MOST_DOCUMENTS).select("host", "lines")
-    removed = lines.join(common, ["host", "lines"]).groupBy("row").agg(F.sum("line_words").alias("n_removed_words"))
+    schema = "doc_id long, " + ", ".join(f"{x} long" for x in (*_COUNTS, "n_removed_words"))
+    measured = _with_common_lines(docs.select("doc_id", "text", "source")).mapInArrow(_measured, schema)
     left = F.col("n_words") - F.col("n_removed_words")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     depleted = (F.col("n_removed_words") > 0) & ((left < LEAST_WORDS) | (left < LEAST_LEFT * F.col("n_words")))
-    judged = measured.drop("lines", "line_words", "host").join(removed, "row", "left").fillna(0, ["n_removed_words"])
-    return judged.select("doc_id", *_COUNTS, failed.alias("base_failed"), "n_removed_words", (~failed & ~depleted).alias("kept"))
+    return measured.select("doc_id", *_COUNTS, failed.alias("base_failed"), "n_removed_words", (~failed & ~depleted).alias("kept"))

@@ -128,6 +128,17 @@ def test_boilerplate_lines_deplete_a_document(spark):
     assert [k for k, r in got.items() if not r["kept"]] == [0]
 
 
+def test_common_lines_are_taken_out_of_the_texts(spark):
+    footer = " ".join(prose(999, 40))
+    own = {3 * k: " ".join(prose(k, 30)) for k in range(30)}
+    texts = {k: f"{x}\n\n{footer}\n{k} é\n {footer.upper()}" if k else f"{footer}" for k, x in own.items()} | {1: footer, 2: None, 4: ""}
+    got = {r["doc_id"]: r for r in line_rules.remove_common_lines(documents(spark, texts)).collect()}
+    # "12 é" and "15 é" are the same line but for their digits.
+    want = {k: f"{x}\n" if k > 9 else f"{x}\n\n{k} é" for k, x in own.items()} | {0: "", 1: footer, 2: None, 4: ""}
+    assert {k: r["text"] for k, r in got.items()} == want
+    assert {k: r["n_chars"] for k, r in got.items()} == {k: len(x or "") for k, x in want.items()}
+
+
 def test_boilerplate_is_found_in_a_host_of_any_size(spark):
     # Lines count as equal when only their digits differ, so these words have none.
     letters = str.maketrans("0123456789", "abcdefghij")
