@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.session import work_root
+from loglens.session import fresh_dir, work_root
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -14,6 +14,13 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """The rows as a Parquet table in the shared folder; unlike a checkpoint, they are computed only once."""
+    folder = fresh_dir(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
     """Stored rows, marked for a broadcast when there are at most ``most_rows``; else joins shuffle."""
     rows = stored(rows)
