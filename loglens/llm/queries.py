@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.llm import bpe, decontamination, license_scan, line_rules, ngram_join, pii, quality_model, suffix_dedup, toxicity
+from loglens.llm import bpe, decontamination, license_scan, line_rules, ngram_join, pii, quality_model, secret_scan, suffix_dedup, toxicity
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -54,6 +54,11 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     return pii.personal_data_report(_table(spark, tables, "documents"))
 
 
+def exposed_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Passwords, keys and tokens in every document."""
+    return secret_scan.secret_report(_table(spark, tables, "documents"))
+
+
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without passages that an earlier one has."""
     return suffix_dedup.repeated_report(_table(spark, tables, "documents"))
