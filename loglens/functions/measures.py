@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 #: Relative rank accuracy of the streaming-friendly percentile sketch.
 DEFAULT_ACCURACY = 10000
 
-#: Latencies are summed as decimals of this type.  Groups that hold a value
-#: too large for it (beyond 10^18 ms) are averaged as doubles instead.
-_LATENCY_DECIMAL = "decimal(24,6)"
+#: Latencies are summed as decimals of this type.  Larger ones (from 10^16 ms
+#: on, where doubles have no decimals) are summed as doubles beside them.
+_LATENCY_DECIMAL = "decimal(28,12)"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,13 +40,17 @@ def _half_up_quotient(numerator: Column, denominator: Column) -> Column:
     the remainder is taken off first, so the division is exact.  It stays a
     decimal, which no group can overflow.  Null when the denominator is 0.
     """
-    two = F.lit(2).cast("decimal(1,0)")
-    above, below = two * numerator + denominator, two * denominator
+    return _half_up_of_halves(F.lit(2).cast("decimal(1,0)") * numerator, denominator)
+
+
+def _half_up_of_halves(halves: Column, denominator: Column) -> Column:
+    """round(halves / 2 / denominator) half up."""
+    above, below = halves + denominator, F.lit(2).cast("decimal(1,0)") * denominator
     return F.when(denominator > 0, (above - above % below) / below)
 
 
 def latency_decimal(value: Column | str = "response_time_ms") -> Column:
-    """A latency as an exact decimal; null when absent or beyond 10^18."""
+    """A latency as an exact decimal; null when absent or beyond 10^16."""
     return _col(value).try_cast(_LATENCY_DECIMAL)
 
 
@@ -62,8 +66,13 @@ def half_up_mean(total: Column, count: Column, scale: int = 2,
     ``oversized`` is the sum of the latencies that are not in ``total``, null
     if there are none; ``count`` counts both.
     """
-    units = total * F.lit(10 ** scale).cast("decimal(10,0)")
-    exact = (_half_up_quotient(units, count.cast("decimal(20,0)")).cast("double")
+    # Whole numbers and decimals are scaled apart, so no digit is lost.  What is
+    # less than half a unit of the sum never changes the rounded quotient.
+    factor = F.lit(2 * 10 ** scale).cast("decimal(10,0)")
+    whole = F.floor(total).cast("decimal(27,0)")
+    rest = F.pmod(total, F.lit(1).cast("decimal(1,0)"))
+    halves = whole * factor + F.floor(rest * factor)
+    exact = (_half_up_of_halves(halves, count.cast("decimal(20,0)")).cast("double")
              / F.lit(float(10 ** scale)))
     if oversized is None:
         return exact
@@ -74,7 +83,7 @@ def half_up_mean(total: Column, count: Column, scale: int = 2,
 def mean_half_up(value: Column | str = "response_time_ms", scale: int = 2) -> Column:
     """Exact mean of the non-null values, rounded half up; null if none.
 
-    Values are summed as decimals with 6 places; the rounded mean is the
+    Values are summed as decimals with 12 places; the rounded mean is the
     half-up integer quotient of the scaled sum by the count.
     """
     return half_up_mean(F.sum(latency_decimal(value)), F.count(_col(value)), scale,
@@ -100,9 +109,9 @@ def p99_approx(value: Column | str = "response_time_ms",
 
 
 def round_half_up_double(value: Column | str, scale: int = 2) -> Column:
-    """Round a double half up on its decimal digits (6 kept before rounding).
+    """Round a double half up on its decimal digits (12 kept before rounding).
 
-    Values beyond 10^24 have no decimals and stay as they are.
+    Values beyond 10^18 have no decimals and stay as they are.
     """
-    exact = F.round(_col(value).try_cast("decimal(30,6)"), scale).cast("double")
+    exact = F.round(_col(value).try_cast("decimal(30,12)"), scale).cast("double")
     return F.coalesce(exact, _col(value))

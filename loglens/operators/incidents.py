@@ -30,7 +30,7 @@ def latency_heatmap(events: DataFrame) -> DataFrame:
     """
     value = F.col("response_time_ms")
     # The logarithm may be off by a hair at a power of two itself.
-    power = F.pow(F.lit(2.0), F.floor(F.log2(value)))
+    power = F.pow(F.lit(2.0), F.least(F.floor(F.log2(value)), F.lit(1023)))
     power = F.when(power > value, power / 2).when(power <= value / 2, power * 2).otherwise(power)
     band = F.when(_finite("response_time_ms") & (value >= 0), F.when(value < 1, 0.0).otherwise(power))
     return (events.groupBy(hour_label("event_time").alias("hour"), "service_name", band.alias("band_from_ms"))

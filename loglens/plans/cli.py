@@ -18,7 +18,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from loglens.operators.windows import ERROR_THRESHOLD
-from loglens.schema import ALERT_SCHEMA, ARCHIVE_SCHEMA
+from loglens.schema import ALERT_SCHEMA
 from loglens.session import build_session
 
 
@@ -55,7 +55,8 @@ def _parser() -> argparse.ArgumentParser:
     exp = sub.add_parser("export", help="publish a log table as landed JSON-lines files")
     exp.add_argument("--table", required=True)
     exp.add_argument("--landing-dir", required=True)
-    exp.add_argument("--records-per-file", type=int, default=50_000)
+    exp.add_argument("--records-per-file", type=int, default=50_000,
+                     help="for tables without file_name and landed_at; others keep their landing order")
 
     comp = sub.add_parser("compact", help="rewrite archive partitions into fewer files")
     comp.add_argument("--parquet-dir", required=True)
@@ -95,17 +96,21 @@ def main(argv: list[str] | None = None) -> int:
                     print(f"{name}\t{path}")
         elif args.command == "dashboard":
             from loglens.plans.jobs import dashboard_panels, write_dashboard
-            from loglens.sources.archive import load_table
+            from loglens.sources.archive import load_events, load_table
             picked = None if args.services is None else \
                 [s for s in args.services.split(",") if s]
-            panels = dashboard_panels(load_table(spark, args.parquet_dir, ARCHIVE_SCHEMA),
+            panels = dashboard_panels(load_events(spark, args.parquet_dir),
                                       load_table(spark, args.alerts_dir, ALERT_SCHEMA),
                                       picked, args.k)
             for name, path in write_dashboard(panels, args.out).items():
                 print(f"{name}\t{path}")
         elif args.command == "export":
-            from loglens.sources.landing import write_landing
-            write_landing(spark.read.parquet(args.table), args.landing_dir, args.records_per_file)
+            from loglens.sources.landing import publish_in_order, write_landing
+            table = spark.read.parquet(args.table)
+            if {"file_name", "landed_at"} <= set(table.columns):
+                publish_in_order(table, args.landing_dir)
+            else:
+                write_landing(table, args.landing_dir, args.records_per_file)
         elif args.command == "compact":
             from loglens.sources.archive import compact_archive
             compact_archive(spark, args.parquet_dir, args.out_dir, args.rows_per_file)

@@ -24,7 +24,7 @@ from loglens.plans.tables import alert_log, enriched_records, log_records
 from loglens.schema import RECORD_FIELDS
 from loglens.session import fresh_dir
 from loglens.sources import landing as L
-from loglens.sources.archive import write_report
+from loglens.sources.snapshots import read_report, write_report
 
 REPORT_NAMES = ("q1_service_summary", "q2_noisy_hosts", "q3_hourly_trend", "q4_anomalies")
 
@@ -123,10 +123,9 @@ def report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the noisy-host report twice into one folder and read it back."""
     report = S.noisy_hosts(enriched_records(spark, tables_dir))
     report_out = fresh_dir(spark, "reports")
-    path = None
     for _ in range(2):
-        path = write_report(report, report_out, "q2_noisy_hosts")
-    return spark.read.parquet(path)
+        write_report(report, report_out, "q2_noisy_hosts")
+    return read_report(spark, report_out, "q2_noisy_hosts")
 
 
 @dataclass
@@ -191,9 +190,16 @@ def dashboard_refresh_job(spark: SparkSession, tables_dir: str,
     return index.join(counts, "panel").select("panel", "rows", "path").orderBy("panel")
 
 
-def landing_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export log_records into a fresh landing folder; return it decoded."""
+def ordered_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay log_records into a fresh landing folder in landing order.
+
+    Returns the new files decoded, each row with the ``position`` of its file.
+    """
     landing_dir = fresh_dir(spark, "landing")
-    L.write_landing(log_records(spark, tables_dir), landing_dir)
-    lines = L.read_landed_files(spark, landing_dir)
-    return L.decode_lines(lines).select(*RECORD_FIELDS)
+    L.publish_in_order(log_records(spark, tables_dir), landing_dir)
+    return L.read_in_order(spark, landing_dir)
+
+
+def landing_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same replay without the positions: exactly the records of the table."""
+    return ordered_replay_job(spark, tables_dir).drop("position")

@@ -3,6 +3,7 @@
 import os
 
 from loglens.plans.cli import main
+from loglens.sources.snapshots import read_report
 from tests.rows import EIGHT, records
 
 
@@ -21,11 +22,11 @@ def test_command_line_jobs(spark, scratch, capsys):
     assert sorted(os.listdir(reports)) == ["q1_service_summary", "q2_noisy_hosts",
                                            "q3_hourly_trend", "q4_anomalies"]
     q1 = {r["service_name"]: r["total_events"] for r in
-          spark.read.parquet(os.path.join(reports, "q1_service_summary")).collect()}
+          read_report(spark, reports, "q1_service_summary").collect()}
     assert q1 == {"auth": 15, "pay": 10}
     assert main(["dashboard", "--parquet-dir", archive, "--alerts-dir", alerts, "--out", panels,
                  "--services", "pay"]) == 0
-    kpis = spark.read.parquet(os.path.join(panels, "kpis")).first()
+    kpis = read_report(spark, panels, "kpis").first()
     assert kpis["total_events"] == 10
     compacted = os.path.join(scratch, "compacted")
     assert main(["compact", "--parquet-dir", archive, "--out-dir", compacted]) == 0

@@ -1,5 +1,6 @@
 import datetime as dt
 import statistics
+import sys
 
 from loglens.operators import incidents as I
 
@@ -16,10 +17,11 @@ def _events(spark, rows):
 
 
 def test_latency_bands_are_powers_of_two(spark):
-    latencies = [64.0, 63.99, 0.0, 0.99, 1.0, 2.0 ** 70, 3e300, None, -1.0, float("nan"), float("inf")]
+    latencies = [64.0, 63.99, 0.0, 0.99, 1.0, 2.0 ** 70, 3e300, sys.float_info.max, None, -1.0, float("nan"), float("inf")]
     got = I.latency_heatmap(_events(spark, [(0, "a", "h", ms, "", 1) for ms in latencies])).collect()
     bands = {r["band_from_ms"]: r["events"] for r in got}
     assert {k: v for k, v in bands.items() if k is None or k < 1e100} == {64.0: 1, 32.0: 1, 0.0: 2, 1.0: 1, 2.0 ** 70: 1, None: 4}
+    assert {2.0 ** 1023} < set(bands) - {None} and float("inf") not in bands
     assert sum(bands.values()) == len(latencies) and {r["hour"] for r in got} == {"2024-01-01 00:00"}
 
 

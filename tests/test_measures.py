@@ -32,6 +32,9 @@ def test_mean_is_exact_then_half_up(spark):
     assert df.agg(mean_half_up("x")).first()[0] == 0.0  # 0.0025 -> 0.00
     df = spark.createDataFrame([(1.01,), (1.02,)], "x double")
     assert df.agg(mean_half_up("x")).first()[0] == 1.02  # 1.015 -> 1.02
+    for value, mean in ((1.0049999, 1.0), (1.004999999999, 1.0), (0.015, 0.02), (123456789.995, 123456790.0)):
+        df = spark.createDataFrame([(value,)], "x double")
+        assert df.agg(mean_half_up("x")).first()[0] == mean
     df = spark.createDataFrame([(None,)], "x double")
     assert df.agg(mean_half_up("x")).first()[0] is None
 

@@ -9,6 +9,7 @@ from loglens.operators import summaries as S
 from loglens.operators.enrich import complete_feature_rows, enrich
 from loglens.plans.anomalies import dashboard_points
 from loglens.plans.jobs import preview_reports, run_batch_reports
+from loglens.sources.snapshots import read_report
 from tests.rows import EIGHT, records
 
 
@@ -39,10 +40,10 @@ def test_empty_archive_writes_nothing(spark, scratch):
 def test_declined_clustering_replaces_old_anomalies_with_none(spark, scratch):
     out = os.path.join(scratch, "reports")
     run_batch_reports(enrich(records(spark, EIGHT * 3)), out)
-    assert spark.read.parquet(os.path.join(out, "q4_anomalies")).count() > 0
+    assert read_report(spark, out, "q4_anomalies").count() > 0
     run_batch_reports(enrich(records(spark, EIGHT)), out)
-    assert spark.read.parquet(os.path.join(out, "q4_anomalies")).count() == 0
-    assert spark.read.parquet(os.path.join(out, "q1_service_summary")).count() == 2
+    assert read_report(spark, out, "q4_anomalies").count() == 0
+    assert read_report(spark, out, "q1_service_summary").count() == 2
 
 
 def test_every_cluster_has_a_center_when_points_are_few(spark):
