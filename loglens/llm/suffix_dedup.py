@@ -37,8 +37,8 @@ BATCH_BYTES = 2 << 20
 SHARD_BYTES = 1 << 20
 #: Shards that a task works through one after the other, so that only one of them is unpacked.
 SHARDS_PER_TASK = 8
-#: Spans of at most so many documents are broadcast; more are joined by a shuffle.
-BROADCAST_DOCUMENTS = 500_000
+#: Spans of at most so many bytes are broadcast; more are joined by a shuffle.
+BROADCAST_BYTES = 32 << 20
 
 
 def _placed(order: np.ndarray, chars: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -331,21 +331,42 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield spans(columns["ids"][own], columns["texts"][own], columns["starts"][own] + first, columns["starts"][own] + last)
 
 
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spans of each text without overlaps, as pairs of 64-bit numbers."""
+    for batch in batches:
+        spans = batch["spans"]
+        counts = spans.value_lengths().to_numpy()
+        flat = spans.flatten()
+        starts, ends = (flat.field(x).to_numpy() for x in ("start", "end"))
+        if not len(starts):
+            continue
+        text = np.repeat(np.arange(len(counts)), counts)
+        # Each text gets a range of places of its own, so that one pass merges the spans of all.
+        room = int(ends.max()) + 1
+        order = np.lexsort((starts, text))
+        starts, ends, text = (starts + text * room)[order], (ends + text * room)[order], text[order]
+        reached = np.maximum.accumulate(ends)
+        first = np.concatenate([[True], starts[1:] > reached[:-1]])
+        last = np.append(first[1:], True)
+        text = text[first]
+        pairs = np.column_stack([starts[first] - text * room, reached[last] - text * room]).astype("<i8")
+        edges = np.searchsorted(text, np.arange(len(counts) + 1))
+        packed = [pairs[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+        yield pa.RecordBatch.from_arrays([batch["own_id"], batch["own_text"], pa.array(packed, pa.binary())], ["own_id", "own_text", "spans"])
+
+
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for text, spans in zip(batch["text"], batch["spans"].to_pylist(), strict=True):
+        for text, spans in zip(batch["text"], batch["spans"], strict=True):
             data = (text.as_py() or "").encode()
-            parts, at, removed, runs = [], 0, 0, 0
-            last = -1
-            for span in spans or ():
-                start, end = max(span["start"], at), span["end"]
-                if end > at:
-                    runs += span["start"] > last
-                    parts.append(data[at:start])
-                    removed += end - start
-                    at = last = end
-            rows.append((len(data), removed, runs, b"".join([*parts, data[at:]])))
+            parts, at, removed = [], 0, 0
+            pairs = np.frombuffer(spans.as_py() or b"", "<i8").reshape(-1, 2).tolist()
+            for start, end in pairs:
+                parts.append(data[at:start])
+                removed += end - start
+                at = end
+            rows.append((len(data), removed, len(pairs), b"".join([*parts, data[at:]])))
         sizes = [pa.array([x[k] for x in rows], pa.int64()) for k in range(3)]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], *sizes, pa.array([x[3] for x in rows], pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
@@ -365,9 +386,10 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sent = marked.mapInArrow(_sent(tasks * SHARDS_PER_TASK), "shard int, copied boolean, fields binary, bytes binary")
     spans = sent.repartition(tasks, "shard").mapInArrow(_matched, "doc_id long, fingerprint long, start long, end long")
-    by_text = spans.groupBy("doc_id", "fingerprint").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    by_text = by_text.select(F.col("doc_id").alias("own_id"), F.col("fingerprint").alias("own_text"), "spans").transform(stored)
-    if by_text.count() <= BROADCAST_DOCUMENTS:
+    by_text = spans.groupBy(F.col("doc_id").alias("own_id"), F.col("fingerprint").alias("own_text")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    by_text = by_text.mapInArrow(_merged, "own_id long, own_text long, spans binary").transform(stored)
+    # Beside its spans, a text has two numbers and the overhead of a row.
+    if (by_text.agg(F.sum(F.length("spans") + 64)).first()[0] or 0) <= BROADCAST_BYTES:
         by_text = F.broadcast(by_text)
     same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("fingerprint") == F.col("own_text"))
     joined = marked.join(by_text, same, "left").select("doc_id", "text", "spans")
