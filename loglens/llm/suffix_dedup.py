@@ -32,18 +32,19 @@ LENGTH = 50
 ANCHOR = 16
 WINDOW = LENGTH - ANCHOR + 1
 #: Bytes that are cut into stretches together.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
 #: Bytes in one suffix array; more only when a single anchor has more.
 SHARD_BYTES = 1 << 20
 #: Shards that a task works through one after the other, so that only one of them is unpacked.
-SHARDS_PER_TASK = 8
+SHARDS_PER_TASK = 4
 #: Spans of at most so many bytes are broadcast; more are joined by a shuffle.
 BROADCAST_BYTES = 32 << 20
 
 
 def _placed(order: np.ndarray, chars: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Stable grouping of values by character: sorted characters, values, and places within groups."""
-    by = np.argsort(chars, kind="stable")
+    # Two-byte numbers are sorted by counting them.
+    by = np.argsort(chars.astype(np.uint16) if size <= 1 << 16 else chars, kind="stable")
     chars = chars[by]
     counts = np.bincount(chars, minlength=size)
     starts = np.cumsum(counts) - counts
@@ -130,12 +131,12 @@ def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
         after = np.zeros_like(names)
         after[:-width or None] = names[width:] if width < len(names) else 0
         keys = names * (len(names) + 1) + after
-        by = np.argsort(keys, kind="stable")
+        by = np.argsort(keys)
         keys = keys[by]
         names = names.copy()
         names[by] = np.concatenate([[1], 1 + np.cumsum(keys[1:] != keys[:-1])])
         width *= 2
-    return _induce(text, rising, turns[np.argsort(names, kind="stable")], size)
+    return _induce(text, rising, turns[np.argsort(names)], size)
 
 
 def _stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -170,7 +171,17 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
 
 
-_FIELDS = (("ids", np.int64), ("texts", np.int64), ("starts", np.int64), ("sizes", np.uint8), ("anchors", np.uint8))
+def _anchor_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Hash of the ``ANCHOR`` bytes at each place, read as two numbers."""
+    hashes = np.empty(len(places), dtype=np.uint64)
+    for low in range(0, len(places), 50_000):
+        some = places[low : low + 50_000]
+        halves = data[some[:, None] + np.arange(ANCHOR)].view(np.uint64)
+        hashes[low : low + 50_000] = mix(halves[:, 0] ^ mix(halves[:, 1]))
+    return hashes
+
+
+_FIELDS = (("ids", np.int64), ("texts", np.int32), ("starts", np.int64), ("sizes", np.uint8), ("anchors", np.uint8))
 #: Stands for a missing id: after all others.
 _NO_ID = np.iinfo(np.int64).max
 
@@ -286,20 +297,17 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         del rows, unpacked
         sizes = columns["sizes"].astype(np.int64)
         starts = np.cumsum(sizes) - sizes
-        places = starts + columns["anchors"]
-        anchors, whole = np.zeros(len(sizes), dtype=np.uint64), np.zeros(len(sizes), dtype=np.uint64)
-        for low in range(0, len(sizes), 50_000):
-            some = slice(low, low + 50_000)
-            first = starts[low]
-            piece = data[first : starts[some][-1] + sizes[some][-1]]
-            hasher = RangeHasher(piece)
-            anchors[some] = hasher.hash(places[some] - first, places[some] - first + ANCHOR)
-            whole[some] = hasher.hash(starts[some] - first, starts[some] - first + sizes[some])
+        anchors = _anchor_hashes(data, starts + columns["anchors"])
         order = np.lexsort((columns["ids"], anchors))
         groups = np.flatnonzero(np.concatenate([[True], anchors[order][1:] != anchors[order][:-1]]))
         ends = np.append(groups[1:], len(order))
         shared = columns["ids"][order[groups]] != columns["ids"][order[ends - 1]]
         chosen = order[np.repeat(shared, ends - groups)]
+        whole = np.zeros(len(sizes), dtype=np.uint64)
+        for low in range(0, len(chosen), 50_000):
+            some = chosen[low : low + 50_000]
+            last = np.cumsum(sizes[some])
+            whole[some] = RangeHasher(_gather(data, starts[some], sizes[some])).hash(last - sizes[some], last)
         # Of equal stretches one, of the smallest id, goes into the suffix array; larger ids lose theirs.
         chosen = chosen[np.lexsort((columns["ids"][chosen], whole[chosen], anchors[chosen]))]
         new = np.ones(len(chosen), dtype=bool)
@@ -382,12 +390,12 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     missing id comes after all others. Columns other than ``doc_id`` and ``text`` are not read.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = docs.withColumn("fingerprint", F.xxhash64("text"))
+    marked = docs.withColumn("fingerprint", F.hash("text"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sent = marked.mapInArrow(_sent(tasks * SHARDS_PER_TASK), "shard int, copied boolean, fields binary, bytes binary")
-    spans = sent.repartition(tasks, "shard").mapInArrow(_matched, "doc_id long, fingerprint long, start long, end long")
+    spans = sent.repartition(tasks, "shard").mapInArrow(_matched, "doc_id long, fingerprint int, start long, end long")
     by_text = spans.groupBy(F.col("doc_id").alias("own_id"), F.col("fingerprint").alias("own_text")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    by_text = by_text.mapInArrow(_merged, "own_id long, own_text long, spans binary").transform(stored)
+    by_text = by_text.mapInArrow(_merged, "own_id long, own_text int, spans binary").transform(stored)
     # Beside its spans, a text has two numbers and the overhead of a row.
     if (by_text.agg(F.sum(F.length("spans") + 64)).first()[0] or 0) <= BROADCAST_BYTES:
         by_text = F.broadcast(by_text)
