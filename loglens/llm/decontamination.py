@@ -107,6 +107,11 @@ def leak_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; a null id is kept."""
-    leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, F.col("doc_id") == F.col("leaked_id"), "left_anti")
+    """``docs`` without the documents that hold a benchmark item.
+
+    A row goes by its id and its text, so a null or repeated id never decides over another text.
+    """
+    own = lambda x: F.struct(x["doc_id"], F.xxhash64(x["text"]))
+    keyed = docs.select(own(docs).alias("doc_id"), "text")
+    leaked = find_leaks(keyed, benchmark).select("doc_id").distinct().withColumnRenamed("doc_id", "leaked_row")
+    return docs.join(leaked, own(docs).eqNullSafe(leaked["leaked_row"]), "left_anti")

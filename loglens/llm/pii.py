@@ -122,6 +122,15 @@ KINDS = (
         boost=0.5,
         context=("ssn", "social security"),
     ),
+    # Digests look the same; what stands around a key tells it from one. Access keys are known by their first letters.
+    Kind(
+        "key",
+        r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,}+|AKIA[A-Z0-9]{16}+)(?![A-Za-z0-9])",
+        lambda text: F.lit(True),
+        score=0.4,
+        boost=0.5,
+        context=("token", "secret", "passw", "key", "credential", "akia"),
+    ),
 )
 THRESHOLD = 0.5
 #: No span of a kind with ``whole`` is longer.
@@ -212,9 +221,10 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind in angle brackets.
 
     Of overlapping spans the one that starts first gives the name, and what the others add is
-    removed too. ``n_chars`` is set to the new length. Other columns and clean texts stay as they are.
+    removed too. A column ``n_chars``, if there is one, is set to the new length. Other columns and clean
+    texts stay as they are, whatever their names.
     """
-    found = find_personal_data(docs.withColumn("_original", F.col("text")))
+    found = find_personal_data(docs.select("text", F.struct(*docs.columns).alias("row")))
     spans = F.sort_array(F.transform(F.concat(*[F.col(f"pii_{x.name}") for x in KINDS]), lambda x: F.struct(x["start"], x["end"], x["kind"])))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     step = lambda state, x: F.struct(
@@ -224,8 +234,10 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         .alias("parts"),
     )
     end = lambda state: F.concat(F.array_join(state["parts"], ""), F.substr("text", state["at"] + 1, F.length("text")))
-    masked = found.withColumn("_spans", spans).withColumn(
-        "text", F.when(F.size("_spans") > 0, F.aggregate("_spans", start, step, end)).otherwise(F.col("_original"))
-    )
-    changed = F.when(F.size("_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", changed).select(*docs.columns)
+    found = found.withColumn("spans", spans)
+    masked = found.withColumn("masked", F.when(F.size("spans") > 0, F.aggregate("spans", start, step, end)))
+    row = F.col("row")
+    new = {"text": F.coalesce("masked", row["text"])}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.coalesce(F.length("masked").cast("long"), row["n_chars"])
+    return masked.select(*(new.get(x, row[x]).alias(x) for x in docs.columns))

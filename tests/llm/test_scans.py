@@ -49,6 +49,28 @@ def test_masking_leaves_the_rest_of_a_text(spark):
     assert got[4]["text"] == PRIVATE[4] and got[5]["text"] is None
 
 
+def test_leaking_rows_go_by_id_and_text(spark):
+    item, other = " ".join(prose(70, 30)), " ".join(prose(71, 60))
+    rows = [(None, f"{other} {item}"), (None, other), (3, item), (3, other), (4, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("leaked_row", F.lit(1)).withColumn("leaked_id", F.lit(1))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    left = decontamination.drop_leaks(docs, benchmark)
+    assert left.columns == docs.columns
+    assert sorted((str(r["doc_id"]), str(r["text"])) for r in left.collect()) == sorted((str(a), str(b)) for a, b in (rows[1], *rows[3:]))
+    assert decontamination.drop_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_keys_count_where_the_words_around_them_say_so(spark):
+    # Made up: these keys open nothing.
+    key = "04dbebab91ab85687d33eeaaf9ac699e1188f962"
+    texts = {1: f'token = "{key}" the', 2: f"commit {key} of the day", 3: "AKIA" + "A1" * 8 + ".", 4: f"secret x{key}"}
+    docs = documents(spark, texts).drop("n_chars").withColumn("pii_email", F.lit("own")).withColumn("spans", F.lit(3))
+    got = {r["doc_id"]: r for r in pii.mask_personal_data(docs).collect()}
+    assert {k: r["text"] for k, r in got.items()} == {1: 'token = "<key>" the', 2: texts[2], 3: "<key>.", 4: texts[4]}
+    assert {(r["pii_email"], r["spans"]) for r in got.values()} == {("own", 3)}
+    assert got[1].asDict().keys() == set(docs.columns)
+
+
 def test_accounts_end_where_their_country_says(spark):
     # Made up from the published examples of account numbers: none is anybody's.
     accounts = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
