@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components
-from loglens.llm.storing import broadcast_if_small, stored
+from loglens.llm.storing import broadcast_if_small, in_small_batches, stored
 from loglens.llm.textbytes import LOWER, RangeHasher, combine, find_words, mix, text_slices
 
 #: Probes that a large block is first matched with.
@@ -45,7 +45,7 @@ SKETCH_ROW = 1 << 14
 #: A table of at most so many document ids or blocks is broadcast; a larger one is joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 #: Documents whose n-grams are in memory together.
-ROWS_AT_ONCE = 2_500
+ROWS_AT_ONCE = 2_000
 #: The prefix is longer by one n-gram for so many of the set, and as many more must be shared.
 PREFIX_SHARE = 8
 
@@ -70,13 +70,6 @@ def ngram_hashes(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray
                 yield part.first + row, combine(hashes[low:high], high - low) if high > low else hashes[:0]
 
 
-def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that leave room for their n-grams."""
-    for batch in batches:
-        for low in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield batch.slice(low, ROWS_AT_ONCE)
-
-
 def _slots(grams: np.ndarray) -> np.ndarray:
     return (grams & np.uint64(SKETCH_SLOTS - 1)).astype(np.int64)
 
@@ -163,7 +156,7 @@ def _packed_prefixes(frequencies: Broadcast, width: int, percent: int, shards: i
         sent once.
         """
         pack = zstandard.ZstdCompressor(level=1).compress
-        for batch in _few_rows(batches):
+        for batch in batches:
             firsts: dict[int, np.ndarray] = {}
             for _, own in ngram_hashes(batch["text"], width):
                 if len(own) and (mark := _mark(_digest(own))) not in firsts:
@@ -262,7 +255,7 @@ def _total_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _sets(width: int) -> Callable:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _few_rows(batches):
+        for batch in batches:
             own = [x for _, x in ngram_hashes(batch["text"], width)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_digest(x) for x in own], pa.binary()), pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64()))],
@@ -413,6 +406,7 @@ def _candidate_blocks(classes: DataFrame, docs: DataFrame, frequencies: Broadcas
     return ordered.drop("first").join(broadcast_if_small(blocks.join(sizes, "block"), BROADCAST_IDS), "node")
 
 
+@in_small_batches(ROWS_AT_ONCE)
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +28,27 @@ def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
     """Stored rows, marked for a broadcast when there are at most ``most_rows``; else joins shuffle."""
     rows = stored(rows)
     return F.broadcast(rows) if rows.count() <= most_rows else rows
+
+
+def in_small_batches(rows: int) -> Callable:
+    """Let the steps of an operator on documents exchange at most ``rows`` rows with Python at once.
+
+    Spark counts rows, not bytes, and keeps room for the largest batch outside its heap. The setting
+    holds while the operator runs its jobs, then the session's own comes back.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    def decorate(operator: Callable) -> Callable:
+        @wraps(operator)
+        def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+            conf = docs.sparkSession.conf
+            before = conf.get(setting)
+            conf.set(setting, str(rows))
+            try:
+                return operator(docs, *args, **kwargs)
+            finally:
+                conf.set(setting, before)
+
+        return run
+
+    return decorate
