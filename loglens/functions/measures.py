@@ -109,9 +109,10 @@ def p99_approx(value: Column | str = "response_time_ms",
 
 
 def round_half_up_double(value: Column | str, scale: int = 2) -> Column:
-    """Round a double half up on its decimal digits (12 kept before rounding).
+    """Round a double half up on its decimal digits (6 kept before rounding).
 
-    Values beyond 10^18 have no decimals and stay as they are.
+    Interpolated values carry noise behind those digits.  Values beyond 10^24
+    have no decimals and stay as they are.
     """
-    exact = F.round(_col(value).try_cast("decimal(30,12)"), scale).cast("double")
+    exact = F.round(_col(value).try_cast("decimal(30,6)"), scale).cast("double")
     return F.coalesce(exact, _col(value))
