@@ -14,9 +14,10 @@ The join works on globally ordered n-gram sets, rarest n-grams first:
    the other sets are matched against it. Overlaps of a shared path are counted once for all sets
    below it, and a subtree is left as soon as the n-grams that remain cannot reach the threshold.
 5. In a block of up to ``PROBES`` classes all are probes, so all pairs are compared. Larger
-   blocks first match everything with a few probes, then match the classes that stayed outside the
-   largest group with everything, so each pair that could still add a connection is compared.
-   Blocks are split into chunks, which no group of copies can outgrow.
+   blocks first match everything with a few probes. Then they fall apart into the classes around
+   each prefix n-gram, and in each part those outside its largest group are matched with everything,
+   so each pair that could still add a connection is compared, and texts that are only linked by a
+   chain of common passages are not. Blocks are split into chunks, which no group of copies can outgrow.
 """
 
 from __future__ import annotations
@@ -376,7 +377,10 @@ def _stars(entries: DataFrame) -> DataFrame:
 
 
 def _candidate_blocks(classes: DataFrame, docs: DataFrame, frequencies: Broadcast, width: int, percent: int) -> DataFrame:
-    """Classes that may have a similar one: ``block, members, node, n, grams``, with the n-grams that others share."""
+    """Classes that may have a similar one: ``block, members, node, n, grams, first``.
+
+    ``grams`` are those that others share, and the ``first`` of them belong to the prefix.
+    """
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = docs.select("text").mapInArrow(
         _packed_prefixes(frequencies, width, percent, shards), "shard int, grams binary, marks binary, counts array<long>"
@@ -403,7 +407,35 @@ def _candidate_blocks(classes: DataFrame, docs: DataFrame, frequencies: Broadcas
     blocks = connected_components(stars).withColumnRenamed("component", "block")
     sizes = broadcast_if_small(blocks.groupBy("block").agg(F.count("*").alias("members")), BROADCAST_IDS)
     # Only the ids move when they are few; the sets stay where they are.
-    return ordered.drop("first").join(broadcast_if_small(blocks.join(sizes, "block"), BROADCAST_IDS), "node")
+    return ordered.join(broadcast_if_small(blocks.join(sizes, "block"), BROADCAST_IDS), "node")
+
+
+def left_to_compare(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """What may still connect ``groups`` inside blocks: ``block, node, known, probe``.
+
+    ``members`` has ``block, node, grams, first``, the last being the length of the prefix. N-grams
+    held by the same classes, such as those of one passage, make one part together, and a part that
+    is connected already needs nothing. Near copies that differ in many places make parts that
+    overlap a lot; where comparing all parts is more work than the whole block, it stays whole.
+    """
+    prefix = F.slice("grams", F.lit(1), F.col("first")).alias("prefix")
+    known = members.join(groups, "node", "left").select("block", "node", F.coalesce("component", "node").alias("known"), prefix).transform(stored)
+    held = known.select("block", "node", "known", F.explode("prefix").alias("gram"))
+
+    marks = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"mark{k}") for k in range(2)]
+    sums = [F.sum("size").alias("members"), F.max("size").alias("top"), F.max_by("known", F.struct("size", "known")).alias("largest")]
+    parts = held.groupBy("block", "gram", "known").agg(F.count("*").alias("size"), *marks)
+    parts = parts.groupBy("block", "gram").agg(*sums, F.bit_xor("mark0").alias("mark0"), F.bit_xor("mark1").alias("mark1")).filter("members > top")
+    parts = parts.groupBy("block", "members", "top", "largest", "mark0", "mark1").agg(F.min("gram").alias("gram")).transform(stored)
+
+    whole = known.groupBy("block", "known").agg(F.count("*").alias("size")).groupBy("block").agg(*sums)
+    work = F.col("members").cast("double") * (F.col("members") - F.col("top"))
+    whole = whole.select("block", F.col("largest").alias("block_largest"), work.alias("block_work"))
+    whole = whole.join(parts.groupBy("block").agg(F.sum(work).alias("work")), "block").filter("block_work <= work").transform(stored)
+    apart = parts.join(whole, "block", "left_anti").select("gram", "largest")
+    apart = held.join(broadcast_if_small(apart, BROADCAST_IDS), "gram").select(F.col("gram").alias("block"), "node", "known", "largest")
+    entire = known.join(broadcast_if_small(whole, BROADCAST_IDS), "block").select("block", "node", "known", "block_largest")
+    return apart.union(entire).select("block", "node", "known", (F.col("known") != F.col("largest")).alias("probe"))
 
 
 @in_small_batches(ROWS_AT_ONCE)
@@ -436,11 +468,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     large = members.filter(F.col("members") > PROBES)
     if not large.isEmpty():
         groups = connected_components(links)
-        known = large.select("block", "node").join(groups, "node", "left").withColumn("known", F.coalesce("component", "node")).transform(stored)
-        counted = known.groupBy("block", "known").agg(F.count("*").alias("size"))
-        largest = counted.groupBy("block").agg(F.max_by("known", F.struct("size", "known")).alias("largest"))
-        known = known.join(broadcast_if_small(largest, BROADCAST_IDS), "block").select("node", "known", (F.col("known") != F.col("largest")).alias("probe"))
-        known = members.join(broadcast_if_small(known, BROADCAST_IDS), "node")
+        known = broadcast_if_small(left_to_compare(large, groups), BROADCAST_IDS)
+        known = members.select("node", "n", "grams").join(known, "node")
         links = groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(_matched(known, percent))
 
     joined = classes.select("node", "digest", "first_id").join(connected_components(links), "node", "left")

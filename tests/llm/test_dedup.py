@@ -2,12 +2,13 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loglens.llm.components import connected_components
-from loglens.llm.ngram_join import near_duplicates
+from loglens.llm.ngram_join import left_to_compare, near_duplicates
 from loglens.llm.suffix_dedup import repeated_report, suffix_array
-from tests.llm.docs import WORDS, documents, near_copies
+from tests.llm.docs import WORDS, documents, near_copies, prose
 
 
 def _smallest_linked(links: list[tuple], nodes: list) -> dict:
@@ -39,6 +40,40 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {k: (len(sets[k]), want[k]) for k in texts}
 
 
+def test_common_passages_do_not_make_all_texts_meet(spark):
+    """Each text is a row of passages that others have too, so all are connected, and none is similar."""
+
+    def compared(count: int) -> int:
+        rng = random.Random(count)
+        passages = [k * 40 + np.arange(20) for k in range(count // 10)]
+        rows = []
+        for node in range(count):
+            own = np.concatenate([passages[k] for k in rng.sample(range(len(passages)), 8)])
+            rows.append((0, node, own.tolist(), 40))
+        members = spark.createDataFrame(rows, "block long, node long, grams array<long>, first int")
+        groups = spark.createDataFrame([], "node long, component long")
+        parts = left_to_compare(members, groups).groupBy("block").agg(F.count("*").alias("all"), F.count_if("probe").alias("probes"))
+        return parts.agg(F.sum(F.col("all") * F.col("probes"))).first()[0]
+
+    few, many = compared(500), compared(2000)
+    assert many < 6 * few and many < 2000 * 2000 / 10
+
+
+def test_near_duplicates_in_large_blocks_match_all_pairs(spark):
+    """Near copies hidden among texts of common passages, in a block far larger than the first probes."""
+    rng = random.Random(8)
+    passages = [prose(1000 + k, 25, 10_000) for k in range(30)]
+    texts = {k: " ".join(sum(rng.sample(passages, 5), [])) for k in range(300)}
+    for k in range(300, 360):
+        words = texts[rng.randrange(k)].split()
+        words[rng.randrange(len(words))] = f"new{k}"
+        texts[k] = " ".join(words)
+    sets = {k: {tuple(x[i : i + 5]) for i in range(len(x) - 4)} for k, x in ((k, x.split()) for k, x in texts.items())}
+    links = [(a, b) for a in texts for b in texts if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts)).collect()}
+    assert got == _smallest_linked(links, list(texts))
+
+
 def test_near_duplicates_keep_missing_ids_and_repeated_rows(spark):
     text = " ".join(map(str, range(30)))
     docs = spark.createDataFrame([(None, text), (4, text), (4, text), (None, None)], "doc_id long, text string")
