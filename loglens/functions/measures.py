@@ -24,6 +24,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def finite(value: Column | str) -> Column:
+    """Whether a double is neither null, NaN nor infinite."""
+    return _col(value).isNotNull() & ~F.isnan(_col(value)) & (F.abs(_col(value)) != float("inf"))
+
+
 def row_count() -> Column:
     """Rows in the group, nulls and repeats included."""
     return F.count(F.lit(1))
@@ -91,10 +96,13 @@ def mean_half_up(value: Column | str = "response_time_ms", scale: int = 2) -> Co
 
 
 def rate_half_up(numerator: Column | str, denominator: Column | str,
-                 scale: int = 4) -> Column:
-    """numerator / denominator rounded half up; null for a zero denominator."""
-    num = _col(numerator).cast("decimal(20,0)") * F.lit(10 ** scale).cast("decimal(10,0)")
-    den = _col(denominator).cast("decimal(20,0)")
+                 scale: int = 4, digits: int = 20) -> Column:
+    """numerator / denominator rounded half up; null for a zero denominator.
+
+    Both are whole numbers of up to ``digits`` digits, 28 at most.
+    """
+    num = _col(numerator).cast(f"decimal({digits},0)") * F.lit(10 ** scale).cast("decimal(10,0)")
+    den = _col(denominator).cast(f"decimal({digits},0)")
     return _half_up_quotient(num, den).cast("double") / F.lit(float(10 ** scale))
 
 

@@ -6,10 +6,10 @@ key is a group of its own unless stated otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.measures import rate_half_up
+from loglens.functions.measures import finite, rate_half_up
 from loglens.functions.time import hour_label
 from loglens.operators.keys import join_on_keys
 from loglens.operators.quantiles import exact_percentile
@@ -17,9 +17,9 @@ from loglens.operators.windows import ERROR_THRESHOLD
 from loglens.session import work_root
 
 
-def _finite(name: str):
-    value = F.col(name)
-    return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != float("inf"))
+def message_signature() -> Column:
+    """The first line of a message, numbers aside."""
+    return F.regexp_replace(F.substring_index("message", "\n", 1), "[0-9]+", "#")
 
 
 def latency_heatmap(events: DataFrame) -> DataFrame:
@@ -32,16 +32,15 @@ def latency_heatmap(events: DataFrame) -> DataFrame:
     # The logarithm may be off by a hair at a power of two itself.
     power = F.pow(F.lit(2.0), F.least(F.floor(F.log2(value)), F.lit(1023)))
     power = F.when(power > value, power / 2).when(power <= value / 2, power * 2).otherwise(power)
-    band = F.when(_finite("response_time_ms") & (value >= 0), F.when(value < 1, 0.0).otherwise(power))
+    band = F.when(finite("response_time_ms") & (value >= 0), F.when(value < 1, 0.0).otherwise(power))
     return (events.groupBy(hour_label("event_time").alias("hour"), "service_name", band.alias("band_from_ms"))
             .agg(F.count(F.lit(1)).alias("events"), F.sum("is_error").cast("long").alias("errors")))
 
 
 def error_signatures(events: DataFrame) -> DataFrame:
     """Errors grouped by the first line of their message, numbers aside."""
-    signature = F.regexp_replace(F.substring_index("message", "\n", 1), "[0-9]+", "#")
     return (events.where(F.col("is_error") == 1)
-            .groupBy("service_name", signature.alias("signature"))
+            .groupBy("service_name", message_signature().alias("signature"))
             .agg(F.count(F.lit(1)).alias("events"),
                  F.countDistinct("host").alias("hosts"),
                  F.min("event_time").alias("first_seen"),
@@ -104,7 +103,7 @@ def host_silences(events: DataFrame) -> DataFrame:
 
 def slow_requests(events: DataFrame, factor: float = 5.0) -> DataFrame:
     """Requests slower than their service's median by ``factor`` median deviations."""
-    timed = events.where(_finite("response_time_ms"))
+    timed = events.where(finite("response_time_ms"))
     keys = ["service_name"]
     median = exact_percentile(timed, keys, "response_time_ms", 0.5, "service_median_ms")
     placed = join_on_keys(timed, median, keys)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import enrich as E
 from loglens.operators import incidents as I
+from loglens.operators import leads as L
 from loglens.operators import summaries as S
 from loglens.operators import windows as W
 from loglens.plans.tables import alert_log, enriched_records, log_records
@@ -151,3 +152,19 @@ def host_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def service_slow_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.slow_requests(enriched_records(spark, tables_dir))
+
+
+def alert_rule_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.alert_rule_backtest(enriched_records(spark, tables_dir))
+
+
+def host_peer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.host_peer_comparison(enriched_records(spark, tables_dir))
+
+
+def incident_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.incident_causes(enriched_records(spark, tables_dir))
+
+
+def incident_cascades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.incident_cascades(enriched_records(spark, tables_dir))
