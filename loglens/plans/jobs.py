@@ -24,6 +24,7 @@ from loglens.plans.tables import alert_log, enriched_records, log_records
 from loglens.schema import RECORD_FIELDS
 from loglens.session import fresh_dir
 from loglens.sources import landing as L
+from loglens.sources.revised import report_revisions, revise_hourly_report
 from loglens.sources.snapshots import read_report, write_report
 
 REPORT_NAMES = ("q1_service_summary", "q2_noisy_hosts", "q3_hourly_trend", "q4_anomalies")
@@ -203,3 +204,13 @@ def ordered_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same replay without the positions: exactly the records of the table."""
     return ordered_replay_job(spark, tables_dir).drop("position")
+
+
+def report_revision_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly report per service as it was revised on each day that events landed."""
+    events, report_dir = enriched_records(spark, tables_dir), fresh_dir(spark, "revised")
+    # One row per day; each day is a run of its own.
+    days = events.select(F.to_date("landed_at").alias("day")).where("day is not null").distinct()
+    for row in days.orderBy("day").collect():
+        revise_hourly_report(events, report_dir, row["day"])
+    return report_revisions(spark, report_dir)
