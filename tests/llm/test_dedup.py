@@ -1,5 +1,7 @@
 import hashlib
 import random
+import time
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from loglens.llm.components import connected_components
 from loglens.llm.ngram_join import left_to_compare, near_duplicates
+from loglens.llm.storing import stored
 from loglens.llm.suffix_dedup import repeated_report, suffix_array
 from tests.llm.docs import WORDS, documents, near_copies, prose
 
@@ -113,3 +116,19 @@ def test_repeated_strings_leave_all_but_the_smallest_id(spark):
         want[k] = (len(data), int(removed.sum()), int((removed[1:] & ~removed[:-1]).sum()), hashlib.sha256(kept).hexdigest())
     got = repeated_report(documents(spark, texts)).collect()
     assert {r["doc_id"]: tuple(r)[1:] for r in got} == want
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    files = lambda: {x for folder in folders for x in Path(folder).rglob("shuffle_*")}
+    before = files()
+    counts = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count())
+    assert counts.count() == 7 and counts.agg(F.sum("count")).first()[0] == 1000
+    known = stored(counts.select("key"))
+    # Files are removed in the background; those of the two small counts above may stay.
+    for _ in range(50):
+        left = {x for x in files() - before if x.stat().st_size > 300}
+        if not left:
+            break
+        time.sleep(0.2)
+    assert not left and known.count() == 7
