@@ -5,6 +5,7 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from loglens.operators import replay as R
 from loglens.operators.enrich import enrich
@@ -12,7 +13,7 @@ from loglens.schema import RECORD_FIELDS
 from loglens.sources.landing import publish_in_order, read_in_order
 from loglens.sources.snapshots import read_report, revisions, write_report
 from loglens.streaming import monitor as M
-from tests.rows import records
+from tests.rows import EIGHT, records
 from tests.test_replay import late_data_rows
 
 
@@ -77,3 +78,14 @@ def test_a_monitor_over_the_replay_raises_the_alerts_of_the_original_order(spark
     got = _rows(spark.read.parquet(f"{scratch}/alerts"), columns)
     assert got and got == _rows(R.stream_alerts(replayed), columns)
     assert all(x[0] < str(dt.datetime(2100, 1, 1)) for x in got)
+
+
+def test_records_read_in_order_stay_where_they_are(spark, scratch):
+    table = records(spark, EIGHT).withColumns({"file_name": F.lit("a.json"), "landed_at": F.lit(0).cast("timestamp")})
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    publish_in_order(table, landing)
+    back = read_in_order(spark, landing)
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert back.count() == len(EIGHT) and {r["position"] for r in back.collect()} == {1}
