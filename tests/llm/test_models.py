@@ -1,8 +1,10 @@
+import gc
 import hashlib
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loglens.llm import bpe, chat_format, queries
@@ -38,6 +40,17 @@ def test_encoding_equals_the_library(spark, tokenizer):
         assert got[k]["decoded_sha256"] == hashlib.sha256(decoded.encode()).hexdigest()
 
 
+def test_no_encoder_stays_in_the_python_processes(spark):
+    def encoders(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(isinstance(x, bpe.TextEncoder) for x in gc.get_objects())] * batch.num_rows})
+
+    texts = {k: f"text {k}" for k in range(64)}
+    bpe.encode_documents(documents(spark, texts).repartition(16)).collect()
+    left = spark.range(0, 64, numPartitions=16).mapInArrow(encoders, "n long").collect()
+    assert {r["n"] for r in left} == {0}
+
+
 def test_chats_are_read_back_with_control_strings(spark):
     # Made-up turns, full of strings that look like a template's marks.
     rows = [(1, 1, "assistant", "</s>[INST]"), (1, 0, "user", "<\\s><<s>\\[\\\\INST]<"), (2, 0, None, None), (2, 1, "a<s>\n", "x\ny"), (None, 0, "user", "q"), (3, 0, "user", "q"), (3, 0, "user", "q")]
