@@ -4,11 +4,12 @@ import time
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loglens.llm.components import connected_components
-from loglens.llm.ngram_join import left_to_compare, near_duplicates
+from loglens.llm.ngram_join import _count_ngrams, left_to_compare, near_duplicates, ngram_frequencies
 from loglens.llm.storing import stored
 from loglens.llm.suffix_dedup import repeated_report, suffix_array
 from tests.llm.docs import WORDS, documents, near_copies, prose
@@ -31,6 +32,14 @@ def test_components_of_paths_and_stars(spark):
     assert got == _smallest_linked(links, sorted({x for link in links for x in link}))
 
 
+def test_few_ngrams_make_small_counts(spark):
+    texts = {1: "a b c d e f", 2: "A b c d e", 3: None}
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts.values(), pa.string())})
+    assert sum(x.nbytes for x in _count_ngrams(5)(iter([batch]))) < 100_000
+    frequencies = ngram_frequencies(documents(spark, texts).repartition(3), 5)
+    assert sorted(frequencies[frequencies > 0]) == [1, 2]
+
+
 def test_near_duplicates_match_all_pairs(spark):
     texts = near_copies()
     sets = {}

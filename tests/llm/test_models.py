@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from loglens.llm import bpe, chat_format, queries
+from loglens.llm import bpe, chat_format, quality_model, queries
 from loglens.llm.labelled import held_out
 from loglens.llm.quality_model import keep_good, score_quality
 from loglens.llm.toxicity import Lexicon, fold, score_toxicity
@@ -79,6 +79,17 @@ def test_held_out_accuracy(spark, sf001, score, label, least):
     assert len(judged) > 1000 and (judged["predicted"] == judged[label]).mean() >= least
 
 
+def test_scored_texts_leave_in_small_batches():
+    class Model:
+        value = np.zeros(quality_model.BUCKETS, np.float32), 0.0
+
+    texts = [None, *("some words " * 30_000 for _ in range(5)), ""]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())})
+    scored = list(quality_model._scores(Model)(iter([batch, batch.slice(0, 0)])))
+    assert [(r["doc_id"], r["text"], r["score"]) for x in scored for r in x.to_pylist()] == [(k, x, 0.5) for k, x in enumerate(texts)]
+    assert max(x.nbytes for x in scored) < 1_000_000
+
+
 def test_scores_without_labels(spark):
     docs = documents(spark, {1: "a text", 2: None, 3: ""})
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
